@@ -62,10 +62,14 @@ def latest_form_ratings(forms: DataFrame) -> DataFrame:
                     F.col("_w.submitted_at").alias("submitted_at"), "n_submissions"))
 
 
-def accepted_submissions(forms: DataFrame, selectable: DataFrame) -> DataFrame:
+def label_items(selectable: DataFrame) -> DataFrame:
+    """``label, item``: each selectable label and the smallest item carrying it."""
+    return resolve_labels(selectable).select("label", "item")
+
+
+def accepted_submissions(forms: DataFrame, items: DataFrame) -> DataFrame:
     """Submissions whose label is selectable and whose rating reads as a number, with the item
-    the label resolves to (the smallest selectable item carrying it)."""
-    items = resolve_labels(selectable).select("label", "item")
+    the label resolves to.  ``items`` is :func:`label_items` of the selectable catalog."""
     return (forms.select("session_id", "seq", "label",
                          parse_star_value("rating").alias("value"), "submitted_at")
             .where(F.col("value").isNotNull())
@@ -95,7 +99,7 @@ def intake_submissions(forms: DataFrame, selectable: DataFrame, ratings: DataFra
     ``seq`` (what the form shows back); ``keep="all"`` keeps every accepted submission, one row
     per distinct (session, seq).  ``truncate`` turns ratings into whole stars.
     """
-    accepted = accepted_submissions(forms, selectable)
+    accepted = accepted_submissions(forms, label_items(selectable))
     if keep == "last":
         winner = F.max_by(F.struct("value", "submitted_at", "item"), "seq")
         kept = (accepted.groupBy("session_id", "label").agg(winner.alias("_w"))

@@ -333,3 +333,27 @@ def model_score_distributions(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(None).cast("double").alias("x_hi"), F.lit(None).cast("bigint").alias("count"),
         F.col("density").alias("value"))
     return hist.unionByName(dens)
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+def stream_submission_intake(spark: SparkSession, tables: str) -> DataFrame:
+    """Read the submissions table as a stream, one file per micro-batch, keeping each session's
+    current training rows; returns the state once everything available is processed."""
+    from ratingscope.sources.tables import table_path
+    from ratingscope.streaming import intake as si
+
+    store = scratch_path(spark, "intake-state")
+    items_path = f"{store}/labels"
+    ik.label_items(selectable(spark, tables)).write.mode("overwrite").parquet(items_path)
+    first_user = clean(spark, tables).agg(F.max("user")).first()[0]
+    first_user = 1 if first_user is None else first_user + 1
+    # A glob naming just the table's file: a stream source lists a folder or a pattern.
+    pattern = table_path(tables, "rating_forms").replace("rating_forms.", "rating_form[s].")
+    forms = (spark.readStream.schema(si.FORMS_SCHEMA).option("maxFilesPerTrigger", "1")
+             .parquet(pattern))
+    query = si.start_submission_intake(spark, forms, spark.read.parquet(items_path), first_user,
+                                       store, scratch_path(spark, "intake-checkpoint"),
+                                       available_now=True)
+    query.awaitTermination()
+    return si.current_intake(spark, store)
