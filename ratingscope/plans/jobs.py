@@ -357,3 +357,9 @@ def stream_submission_intake(spark: SparkSession, tables: str) -> DataFrame:
                                        available_now=True)
     query.awaitTermination()
     return si.current_intake(spark, store)
+
+
+def rejected_submissions(spark: SparkSession, tables: str) -> DataFrame:
+    """Submissions that train nothing, with their label, rating text and the reason."""
+    return ik.rejected_submissions(read_table(spark, tables, "rating_forms"),
+                                   selectable(spark, tables))

@@ -282,6 +282,18 @@ SELECT k.file_name, count(*) AS n_lines, count(*) FILTER (WHERE kind = 'header')
 FROM k LEFT JOIN filled ON k.file_name = filled.file_name
 GROUP BY k.file_name"""
 
+REJECTED_SUBMISSIONS_SQL = f"""WITH {CLEAN}, {CATALOG}, {RATED},
+subs AS (SELECT DISTINCT session_id, seq, label, rating FROM rating_forms),
+known AS (SELECT DISTINCT label FROM rated),
+checked AS (
+  SELECT *, coalesce(label <> '' AND label IN (SELECT label FROM known), false) AS accepted,
+         {_star_value('rating')} AS value
+  FROM subs)
+SELECT session_id, seq, label, rating AS rating_text,
+       CASE WHEN label IS NULL OR label = '' THEN 'missing'
+            WHEN NOT accepted THEN 'unknown' ELSE 'not_a_number' END AS reason
+FROM checked WHERE NOT accepted OR value IS NULL"""
+
 # Job name -> reference SQL, for the jobs whose result SQL can state.
 BY_JOB = {
     "load_rating_table": LOAD_RATING_TABLE_SQL,
@@ -318,4 +330,5 @@ BY_JOB = {
     "flatten_rating_blocks": FLATTEN_RATING_BLOCKS_SQL,
     "rejected_dump_lines": REJECTED_DUMP_LINES_SQL,
     "dump_file_counts": DUMP_FILE_COUNTS_SQL,
+    "rejected_submissions": REJECTED_SUBMISSIONS_SQL,
 }
