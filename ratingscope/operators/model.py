@@ -22,16 +22,28 @@ REG_PARAM = 0.1
 SEED = 42
 
 
+def default_blocks(spark) -> int:
+    """User and item block count: the session's shuffle partition count, at least 10.
+
+    Each block of factors and ratings is one task's work in every iteration, so the count must
+    grow with the data; sizing shuffle partitions for the data sizes the blocks too.
+    """
+    return max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
-            reg_param: float = REG_PARAM, seed: int = SEED, user_blocks: int = 10,
-            item_blocks: int = 10, checkpoint_interval: int = 5) -> ALSModel:
+            reg_param: float = REG_PARAM, seed: int = SEED, user_blocks: int | None = None,
+            item_blocks: int | None = None, checkpoint_interval: int = 5) -> ALSModel:
     """Fit on ``user, item, rating``; predictions are left unclipped.
 
     Iterations are checkpointed to the session's shared checkpoint folder every
     ``checkpoint_interval`` iterations, so a lost executor does not replay the whole lineage.
-    Block counts should grow with the data so each block fits in a task.
+    Block counts default to :func:`default_blocks`.
     """
-    checkpoint_root(train.sparkSession)
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    user_blocks = user_blocks or default_blocks(spark)
+    item_blocks = item_blocks or default_blocks(spark)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating",
               numUserBlocks=user_blocks, numItemBlocks=item_blocks,

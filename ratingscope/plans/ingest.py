@@ -73,19 +73,16 @@ def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
     partitions instead of adding the rows twice.  The ledger (``_ingested_files``, ignored by
     readers of the table) is appended only after the data is committed.
     """
-    names = [p.rsplit("/", 1)[-1] for p in list_dump_files(spark, folder, pattern)]
+    paths = list_dump_files(spark, folder, pattern)
     ledger = ingested_files(spark, dest)
     done = set() if ledger is None else {r[0] for r in ledger.select("file_name").collect()}
-    new = [n for n in names if n not in done]
+    new = [p for p in paths if p.rsplit("/", 1)[-1] not in done]
     if new:
-        rows = rating_rows_of(
-            classify_dump_text(read_dump_files(spark, folder, pattern)
-                               .where(F.col("file_name").isin(new))),
-            cutoff, with_source=True)
-        (rows.repartition("source_file").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(dest))
-        (spark.createDataFrame([(n,) for n in new], "file_name string")
+        rows = rating_rows_of(classify_dump_text(read_dump_files(spark, folder, files=new)),
+                              cutoff, with_source=True)
+        write_by_source_file(rows, dest)
+        names = [p.rsplit("/", 1)[-1] for p in new]
+        (spark.createDataFrame([(n,) for n in names], "file_name string")
          .coalesce(1).write.mode("append").parquet(f"{dest.rstrip('/')}/_ingested_files"))
     if not path_exists(spark, dest):
         return spark.createDataFrame([], "user int, item int, rating float, date date, "
@@ -93,5 +90,13 @@ def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
     return read_rating_table(spark, dest).select("user", "item", "rating", "date", "source_file")
 
 
-def require_files(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> list[str]:
-    return require_dump_files(spark, folder, pattern)
+def write_by_source_file(rows: DataFrame, dest: str) -> None:
+    """Replace, at ``dest``, the partitions of the source files present in ``rows``.
+
+    Rows are only sorted within their tasks: the lines of one file are spread over many tasks
+    (one per split), so no file lands in a single task, and each task writes one file per source
+    file it holds.
+    """
+    (rows.sortWithinPartitions("source_file").write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(dest))

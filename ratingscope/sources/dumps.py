@@ -49,57 +49,71 @@ def require_dump_files(spark: SparkSession, folder: str, pattern: str) -> list[s
     return files
 
 
+def _header_code(text: F.Column) -> F.Column:
+    """For a header line, its item, or -1 when the text before the first ``:`` is not digits (or
+    does not fit an int); null for any other line.  Ints keep the aggregates hash-based."""
+    own = F.substring_index(text, ":", 1)
+    return F.when(F.instr(text, ":") > 0,
+                  F.when(own.rlike(_DIGITS), F.coalesce(own.try_cast("int"), F.lit(-1)))
+                  .otherwise(F.lit(-1)))
+
+
 def _fill(df: DataFrame, file_col: str, seg_col: str, order_col: str,
           number_lines: bool) -> DataFrame:
-    """Attach to each line the nearest header at or above it (``_hdr_pos``, ``_hdr``) and, when
-    ``number_lines``, its 1-based ``line_no`` in the file.  ``df`` has ``text`` (the line without
-    its trailing carriage return) and the three ordering columns."""
-    header = F.when(F.instr("text", ":") > 0, F.substring_index("text", ":", 1))
-    df = df.withColumn("_own", F.when(header.isNotNull(),
-                                      F.struct(F.col(order_col).alias("p"), header.alias("h"))))
+    """Attach to each line the nearest header at or above it: its position ``_hdr_pos`` and its
+    code ``_hdr_code`` (see :func:`_header_code`), both null before the first header; and, when
+    ``number_lines``, the line's 1-based ``line_no`` in its file.  ``df`` has ``text`` (the line
+    without its trailing carriage return) and the three ordering columns."""
+    df = df.withColumn("_code", _header_code(F.col("text")))
+    df = df.withColumn("_own_pos", F.when(F.col("_code").isNotNull(), F.col(order_col)))
     w = Window.partitionBy(file_col, seg_col).orderBy(order_col)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_local", F.last("_own", ignorenulls=True).over(upto))
+    df = (df.withColumn("_local_pos", F.last("_own_pos", ignorenulls=True).over(upto))
+          .withColumn("_local_code", F.last("_code", ignorenulls=True).over(upto)))
     if number_lines:
         df = df.withColumn("_pos", F.row_number().over(w))
 
-    # One row per segment: its line count and last header.
-    seg = df.groupBy(file_col, seg_col).agg(F.count(F.lit(1)).alias("_n"),
-                                            F.max("_own").alias("_last"))
+    # One row per segment: its line count and last header.  This aggregate reads the stored
+    # columns again rather than the window's output: it is a hash aggregate that combines
+    # map-side, so it shuffles one row per segment per task instead of every line again.
+    seg = df.groupBy(file_col, seg_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_own_pos").alias("_last_pos"),
+        F.max_by("_code", "_own_pos").alias("_last_code"))
     before = (Window.partitionBy(file_col).orderBy(seg_col)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = seg.select(file_col, seg_col,
                        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-                       F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+                       F.last("_last_pos", ignorenulls=True).over(before).alias("_carried_pos"),
+                       F.last("_last_code", ignorenulls=True).over(before).alias("_carried_code"))
     out = df.join(carry, [file_col, seg_col], "left")
-    eff = F.coalesce(F.col("_local"), F.col("_carried"))
-    out = out.withColumn("_hdr_pos", eff["p"]).withColumn("_hdr", eff["h"])
+    out = (out.withColumn("_hdr_pos", F.coalesce("_local_pos", "_carried_pos"))
+           .withColumn("_hdr_code", F.coalesce("_local_code", "_carried_code")))
     if number_lines:
         out = out.withColumn("line_no", (F.col("_offset") + F.col("_pos")).cast("bigint"))
-    return out.drop("_own", "_local", "_pos", "_offset", "_carried")
+    return out.drop("_own_pos", "_local_pos", "_local_code", "_pos", "_offset", "_carried_pos",
+                    "_carried_code")
 
 
 def _classify(filled: DataFrame) -> DataFrame:
     """Add ``kind`` (``header``, ``rating`` or a rejection reason), ``item`` of the block and the
     parsed ``user``, ``rating`` and ``date`` of rating lines."""
     text = F.col("text")
-    is_header = F.instr(text, ":") > 0
-    own = F.substring_index(text, ":", 1)
-    block_ok = F.col("_hdr").rlike(_DIGITS)
+    code = F.col("_code")
+    block_ok = F.col("_hdr_code") >= 0
     parts = [F.regexp_extract(text, _RATING_LINE, i) for i in (1, 2, 3)]
     date = F.try_to_date(parts[2], "yyyy-MM-dd")
     good_line = text.rlike(_RATING_LINE) & date.isNotNull()
     kind = (F.when(text == "", "empty")
-            .when(is_header & own.rlike(_DIGITS), "header")
-            .when(is_header, "bad_header")
-            .when(F.col("_hdr").isNull(), "before_header")
+            .when(code >= 0, "header")
+            .when(code.isNotNull(), "bad_header")
+            .when(F.col("_hdr_pos").isNull(), "before_header")
             .when(~block_ok, "under_bad_header")
             .when(good_line, "rating")
             .otherwise("malformed"))
     rating_line = kind == "rating"
     return filled.select(
         "*", kind.alias("kind"),
-        F.when(block_ok, F.col("_hdr").try_cast("int")).alias("item"),
+        F.when(block_ok, F.col("_hdr_code")).alias("item"),
         F.when(rating_line, parts[0].try_cast("int")).alias("user"),
         F.when(rating_line, parts[1].cast("float")).alias("rating"),
         F.when(rating_line, date).alias("date"))
@@ -120,15 +134,19 @@ def classify_lines(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> Data
                     F.col("_hdr_pos").alias("block"), "item", "user", "rating", "date"))
 
 
-def read_dump_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Lines of the dump files matching ``pattern``, numbered within each file across splits.
+def read_dump_files(spark: SparkSession, folder: str, pattern: str = "*",
+                    files: list[str] | None = None) -> DataFrame:
+    """Lines of the dump files matching ``pattern`` (or of exactly ``files``), raw for
+    :func:`classify_dump_text`, which numbers them within each file across splits.
 
-    Columns: ``file_name, file_path, line_no, text`` (text without its trailing carriage
+    Columns: ``file_path, file_name, _seg, _at, text`` (text without its trailing carriage
     return).  Lines are split on ``\\n`` only.  The order of lines inside a split comes from a
     monotonically increasing id taken at the scan; the split's byte offset orders the splits.
     """
-    require_dump_files(spark, folder, pattern)
-    raw = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(folder)
+    paths = files if files is not None else require_dump_files(spark, folder, pattern)
+    if not paths:
+        raise FileNotFoundError(f"no dump files to read in {folder}")
+    raw = (spark.read.option("lineSep", "\n").text(paths)
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_seg"),

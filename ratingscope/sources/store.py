@@ -23,14 +23,16 @@ def with_month(ratings: DataFrame) -> DataFrame:
 def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool = True) -> None:
     """Replace the table at ``dest`` with ``ratings``.
 
-    Rows are clustered by month before writing so each task writes few files per month.
+    Rows are range-partitioned by ``(month, item, user)`` before writing: each task writes one or
+    a few months, so files stay few per month, while a large month (or a hot item within it) is
+    spread over several tasks instead of landing in one.
     """
-    out = with_month(ratings) if partition_by_month else ratings
-    writer = out.repartition("month").write if partition_by_month else out.write
-    writer = writer.mode("overwrite")
     if partition_by_month:
-        writer = writer.partitionBy("month")
-    writer.parquet(dest)
+        out = with_month(ratings)
+        out = out.repartitionByRange("month", "item", "user")
+        out.write.mode("overwrite").partitionBy("month").parquet(dest)
+    else:
+        ratings.write.mode("overwrite").parquet(dest)
 
 
 def read_rating_table(spark: SparkSession, dest: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingscope.functions.ratings import strip_trailing_cr
+from ratingscope.plans.ingest import write_by_source_file
 from ratingscope.schemas import RATINGS_WITH_SOURCE
 from ratingscope.session import path_exists
 from ratingscope.sources.dumps import classify_dump_text, rating_rows_of
@@ -41,8 +42,7 @@ def write_dump_batch(batch: DataFrame, dest: str,
     """Parse one micro-batch of whole files and replace those files' partitions at ``dest``."""
     raw = batch.withColumn("_at", F.monotonically_increasing_id())
     rows = rating_rows_of(classify_dump_text(raw), cutoff, with_source=True)
-    (rows.repartition("source_file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(dest))
+    write_by_source_file(rows, dest)
 
 
 def start_dump_ingest(spark: SparkSession, folder: str, dest: str, checkpoint: str,
