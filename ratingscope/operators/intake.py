@@ -101,11 +101,12 @@ def intake_submissions(forms: DataFrame, selectable: DataFrame, ratings: DataFra
     """
     accepted = accepted_submissions(forms, label_items(selectable))
     if keep == "last":
-        winner = F.max_by(F.struct("value", "submitted_at", "item"), "seq")
-        kept = (accepted.groupBy("session_id", "label").agg(winner.alias("_w"))
-                .select(F.col("session_id").alias("session"), F.col("_w.item").alias("item"),
-                        F.col("_w.value").alias("value"),
-                        F.col("_w.submitted_at").alias("submitted_at")))
+        # Rows sharing (session, seq) are copies, so each field can be taken by its own
+        # fixed-width max_by, which aggregates by hashing rather than sorting.
+        kept = (accepted.groupBy("session_id", "label")
+                .agg(F.max_by("item", "seq").alias("item"), F.max_by("value", "seq").alias("value"),
+                     F.max_by("submitted_at", "seq").alias("submitted_at"))
+                .select(F.col("session_id").alias("session"), "item", "value", "submitted_at"))
     elif keep == "all":
         kept = (accepted.dropDuplicates(["session_id", "seq"])
                 .select(F.col("session_id").alias("session"), "item", "value", "submitted_at"))

@@ -250,15 +250,28 @@ def popularity_baseline_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def popularity_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """One-row summary of the popularity baseline."""
-    scores = popularity_baseline_scores(spark, tables)
-    n_test_users = sp.test_user_profile(split(spark, tables)).select(F.count(F.lit(1))).scalar()
-    return scores.agg(
-        F.count(F.lit(1)).alias("n_users"),
+    """One-row summary of the popularity baseline.
+
+    The held-out rows are read once: each is matched against the broadcast top-100 list, then
+    counted per user (test rows, matched, good) and over users, so held-out users without a
+    match are counted in the same pass.
+    """
+    s = split(spark, tables)
+    train = s.where("side = 'train'").drop("side")
+    test = s.where("side = 'test'").drop("side")
+    top = F.broadcast(pop.most_popular(pop.item_popularity(train), 100).select(
+        "item", F.lit(True).alias("_top")))
+    per_user = (test.join(top, "item", "left")
+                .groupBy("user")
+                .agg(F.count_if(F.col("_top").isNotNull()).alias("n_matched"),
+                     F.count_if(F.col("_top").isNotNull() & (F.col("rating") > 2)).alias("n_good")))
+    matched = F.col("n_matched") > 0
+    return per_user.agg(
+        F.count_if(matched).alias("n_users"),
         F.coalesce(F.sum("n_matched"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.avg("good_pct").alias("mean_pct"),
-    ).select("n_users", "n_rows", "mean_pct", n_test_users.alias("n_test_users"),
-             (n_test_users - F.col("n_users")).alias("n_unmatched_users"))
+        F.avg(F.when(matched, 100.0 * F.col("n_good") / F.col("n_matched"))).alias("mean_pct"),
+        F.count(F.lit(1)).alias("n_test_users"),
+        F.count_if(~matched).alias("n_unmatched_users"))
 
 
 # Model ------------------------------------------------------------------------------------------

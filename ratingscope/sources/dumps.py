@@ -205,16 +205,16 @@ def dump_file_counts(lines: DataFrame, cutoff: str | dt.date | None = "2005-06-3
     day = parse_cutoff(cutoff)
     kept = (F.col("kind") == "rating") & (F.col("date") > F.lit(day)) if day else (
         F.col("kind") == "rating")
+    # One pass: a block counts as filled when it holds a non-empty line (rating or malformed).
+    filled = F.when(F.col("kind").isin("rating", "malformed"), F.col("block"))
     per_file = c.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("kind") == "header").alias("n_blocks"),
+        F.count_distinct(filled).alias("_filled"),
         F.count_if(F.col("kind") == "rating").alias("n_valid"),
         F.count_if(kept).alias("n_kept"),
         F.count_if(F.col("kind").isin(*REASONS)).alias("n_rejected"))
-    # Valid blocks holding at least one non-empty line (rating or malformed).
-    filled_blocks = (c.where(F.col("kind").isin("rating", "malformed"))
-                     .groupBy("file_name").agg(F.count_distinct("block").alias("_filled")))
-    return (per_file.join(filled_blocks, "file_name", "left")
+    return (per_file
             .select("file_name", "n_lines", "n_blocks",
-                    (F.col("n_blocks") - F.coalesce("_filled", F.lit(0))).alias("n_empty_blocks"),
+                    (F.col("n_blocks") - F.col("_filled")).alias("n_empty_blocks"),
                     "n_valid", "n_kept", "n_rejected"))
