@@ -14,19 +14,36 @@ from ratingscope.session import path_exists
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Column order of the flat ratings CSV file.
+CSV_SCHEMA = "user int, rating int, date timestamp, item int"
+
 
 def with_month(ratings: DataFrame) -> DataFrame:
     """Add ``month``: the first day of the rating's month."""
     return ratings.withColumn("month", F.trunc("date", "month"))
 
 
-def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool = True) -> None:
-    """Replace the table at ``dest`` with ``ratings``.
+def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool = True,
+                       fmt: str = "parquet") -> None:
+    """Replace the table at ``dest`` (any Hadoop URI) with ``ratings``.
 
     Rows are range-partitioned by ``(month, item, user)`` before writing: each task writes one or
     a few months, so files stay few per month, while a large month (or a hot item within it) is
-    spread over several tasks instead of landing in one.
+    spread over several tasks instead of landing in one.  ``fmt="csv"`` writes the flat
+    ``user,rating,date,item`` layout with a header line in every file.
     """
+    if fmt == "csv":
+        out = ratings.select("user", F.col("rating").cast("int").alias("rating"),
+                             F.date_format("date", "yyyy-MM-dd").alias("date"), "item")
+        writer = out.write.mode("overwrite").option("header", True)
+        if partition_by_month:
+            out = out.withColumn("month", F.trunc(F.col("date").cast("date"), "month"))
+            writer = (out.repartitionByRange("month", "item", "user").write.mode("overwrite")
+                      .option("header", True).partitionBy("month"))
+        writer.csv(dest)
+        return
+    if fmt != "parquet":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     if partition_by_month:
         out = with_month(ratings)
         out = out.repartitionByRange("month", "item", "user")
@@ -35,6 +52,19 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
         ratings.write.mode("overwrite").parquet(dest)
 
 
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed scan of a flat ratings CSV with a header (``user,rating,date,item``).
+
+    Fields that do not parse become nulls and the row is dropped, like a missing field; there is
+    no range check and no de-duplication.
+    """
+    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+           .schema(CSV_SCHEMA).csv(path))
+    return raw.dropna(subset=["user", "rating", "date", "item"]).select(
+        "user", "item", F.col("rating").cast("float").alias("rating"),
+        F.col("date").cast("date").alias("date"))
+
+
 def read_rating_table(spark: SparkSession, dest: str) -> DataFrame:
     """Read a stored ratings table back with its declared types."""
     df = spark.read.parquet(dest)
