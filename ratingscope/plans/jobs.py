@@ -189,8 +189,12 @@ def coerce_form_ratings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def intake_submissions(spark: SparkSession, tables: str) -> DataFrame:
-    """Training rows of new users from the submissions."""
-    return new_user_rows(spark, tables)
+    """Training rows of new users from the submissions; the rejected submissions are reported
+    (stored below the checkpoint folder) with their labels."""
+    from ratingscope.plans.intake import intake
+    result = intake(read_table(spark, tables, "rating_forms"), selectable(spark, tables),
+                    clean(spark, tables), report_dest=scratch_path(spark, "rejected-submissions"))
+    return result.rows
 
 
 def allocate_user_ids(spark: SparkSession, tables: str) -> DataFrame:

@@ -47,3 +47,12 @@ def test_user_ids_are_consecutive_above_existing(spark):
     ids = ik.allocate_user_ids(sessions, fx.ratings(spark))
     assert sorted((r.session, r.user) for r in ids.collect()) == [
         ("a", 4), ("b", 5), ("c", 6), ("x", 7), ("y", 8), ("z", 9)]
+
+
+def test_intake_plan_writes_the_report(spark, workdir):
+    from ratingscope.plans.intake import intake
+    result = intake(fx.forms(spark), fx.catalog(spark), fx.ratings(spark),
+                    report_dest=workdir + "/rejected")
+    stored = spark.read.parquet(workdir + "/rejected")
+    assert stored.count() == 4
+    assert result.rows.count() == 3

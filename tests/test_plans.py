@@ -31,10 +31,43 @@ def test_ratings_filters_and_columns_reach_the_scan(spark, sf001):
         in scan or "ReadSchema" in scan
 
 
-def test_windows_over_ratings_are_partitioned(spark, sf001):
-    for name in ("intake_submissions", "flatten_rating_blocks", "temporal_split"):
-        df = getattr(jobs, name)(spark, sf001)
-        plan = df._jdf.queryExecution().sparkPlan().toString()
-        for line in plan.splitlines():
-            if "Window [" in line and "rating_rows" in line:
-                assert "partitionBy" in line or "specifiedwindowframe" in line.lower()
+def _unpartitioned_windows(plan: str) -> list[list[str]]:
+    """For each window with no partition key, the lines of its subtree."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        at = line.find("Window [")
+        if at < 0:
+            continue
+        # A partitioned window prints three bracket groups: exprs, partition keys, order keys.
+        body = line[at:]
+        depth, groups = 0, 0
+        for ch in body:
+            if ch == "[":
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups += 1
+        if groups >= 3:
+            continue
+        subtree = []
+        for nxt in lines[i + 1:]:
+            if len(nxt) - len(nxt.lstrip(" :|+-")) <= at:
+                break
+            subtree.append(nxt)
+        found.append(subtree)
+    return found
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS + ["most_popular_items", "allocate_user_ids"])
+def test_global_windows_only_over_bounded_inputs(spark, sf001, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for subtree in _unpartitioned_windows(plan):
+        head = "\n".join(subtree[:4])
+        # Either the per-partition counts of a distributed ranking or a top-n.
+        assert ("HashAggregate(keys=[_rk_part" in head or "TakeOrderedAndProject" in head), head
