@@ -23,12 +23,13 @@ SEED = 42
 
 
 def default_blocks(spark) -> int:
-    """User and item block count: the session's shuffle partition count, at least 10.
+    """User and item block count: the cluster's default parallelism (its cores), at least 10.
 
-    Each block of factors and ratings is one task's work in every iteration, so the count must
-    grow with the data; sizing shuffle partitions for the data sizes the blocks too.
+    Each block of factors and ratings is one task's work in every iteration, so the count grows
+    with the cluster that the data is sized for; on one machine it stays at 10, where more
+    blocks only add task overhead.
     """
-    return max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(10, int(spark.sparkContext.defaultParallelism))
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,

@@ -290,7 +290,7 @@ def fit_rating_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def recommend_candidates(spark: SparkSession, tables: str) -> DataFrame:
     """The 400 best items for each new user."""
-    rows = new_user_rows(spark, tables)
+    rows = new_user_rows(spark, tables).checkpoint()
     model = ml.fit_als(sp.training_set(train_side(spark, tables), rows))
     return ml.recommend_candidates(model, rows.select("user"), 400)
 
@@ -303,8 +303,12 @@ def recommend_test_users(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def recommend_for_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Up to ten suggestions per submitting session; the served table is stored."""
-    rows = new_user_rows(spark, tables)
+    """Up to ten suggestions per submitting session; the served table is stored.
+
+    The new users' rows feed the training set, the scored users, the already-rated filter and
+    the session lookup, so they are checkpointed once (they are small: one row per rated title
+    per session)."""
+    rows = new_user_rows(spark, tables).checkpoint()
     served = recommend_plan.recommend_for_sessions(
         clean(spark, tables), rows, catalog(spark, tables),
         read_table(spark, tables, "title_details"), n=10, pool=400)
