@@ -14,7 +14,6 @@ From the clean ratings, the catalog, the submissions and the details cache:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratingscope.functions.links import DEFAULT_SEARCH_BASE
 from ratingscope.operators.metadata import read_title_details
@@ -65,9 +64,3 @@ def recommend_for_sessions(ratings: DataFrame, new_rows: DataFrame, catalog: Dat
 def write_served(served: DataFrame, dest: str) -> None:
     """Store served suggestions, one folder per run, replacing an earlier table at ``dest``."""
     served.write.mode("overwrite").parquet(dest)
-
-
-def scores_by_user(candidates: DataFrame) -> DataFrame:
-    """Candidates as the ordered per-user arrays a model returns (for inspection)."""
-    return (candidates.groupBy("user")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "score"))).alias("recs")))

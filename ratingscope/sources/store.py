@@ -39,7 +39,8 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
         if partition_by_month:
             out = out.withColumn("month", F.trunc(F.col("date").cast("date"), "month"))
             writer = (out.repartitionByRange("month", "item", "user").write.mode("overwrite")
-                      .option("header", True).partitionBy("month"))
+                      .option("partitionOverwriteMode", "static").option("header", True)
+                      .partitionBy("month"))
         writer.csv(dest)
         return
     if fmt != "parquet":
@@ -47,7 +48,9 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
     if partition_by_month:
         out = with_month(ratings)
         out = out.repartitionByRange("month", "item", "user")
-        out.write.mode("overwrite").partitionBy("month").parquet(dest)
+        # Static overwrite: the whole earlier table goes, whatever the session's default mode.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("month").parquet(dest))
     else:
         ratings.write.mode("overwrite").parquet(dest)
 
