@@ -93,10 +93,10 @@ def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
 def write_by_source_file(rows: DataFrame, dest: str) -> None:
     """Replace, at ``dest``, the partitions of the source files present in ``rows``.
 
-    Rows are only sorted within their tasks: the lines of one file are spread over many tasks
-    (one per split), so no file lands in a single task, and each task writes one file per source
-    file it holds.
+    Rows are rebalanced by source file: adaptive execution splits a large file's rows over
+    several tasks to the advisory partition size, so no file lands in a single task, and each
+    task writes few output files.
     """
-    (rows.sortWithinPartitions("source_file").write
+    (rows.hint("rebalance", "source_file").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(dest))

@@ -27,10 +27,10 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
                        fmt: str = "parquet") -> None:
     """Replace the table at ``dest`` (any Hadoop URI) with ``ratings``.
 
-    Rows are range-partitioned by ``(month, item, user)`` before writing: each task writes one or
-    a few months, so files stay few per month, while a large month (or a hot item within it) is
-    spread over several tasks instead of landing in one.  ``fmt="csv"`` writes the flat
-    ``user,rating,date,item`` layout with a header line in every file.
+    Rows are rebalanced by month before writing: each task writes one month, so files stay few
+    per month, and adaptive execution splits a large month over several tasks (and merges small
+    ones) to the advisory partition size, so no month lands in a single task.  ``fmt="csv"``
+    writes the flat ``user,rating,date,item`` layout with a header line in every file.
     """
     if fmt == "csv":
         out = ratings.select("user", F.col("rating").cast("int").alias("rating"),
@@ -38,7 +38,7 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
         writer = out.write.mode("overwrite").option("header", True)
         if partition_by_month:
             out = out.withColumn("month", F.trunc(F.col("date").cast("date"), "month"))
-            writer = (out.repartitionByRange("month", "item", "user").write.mode("overwrite")
+            writer = (out.hint("rebalance", "month").write.mode("overwrite")
                       .option("partitionOverwriteMode", "static").option("header", True)
                       .partitionBy("month"))
         writer.csv(dest)
@@ -46,8 +46,7 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
     if fmt != "parquet":
         raise ValueError("fmt must be 'parquet' or 'csv'")
     if partition_by_month:
-        out = with_month(ratings)
-        out = out.repartitionByRange("month", "item", "user")
+        out = with_month(ratings).hint("rebalance", "month")
         # Static overwrite: the whole earlier table goes, whatever the session's default mode.
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("month").parquet(dest))
