@@ -50,6 +50,22 @@ def resolve_labels(selectable: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("n_items"))
 
 
+def resolve_items(requests: DataFrame, selectable: DataFrame, on: str = "label") -> DataFrame:
+    """Item ids for the ``requested`` column of ``requests``.
+
+    ``on="label"`` maps each requested label to the smallest selectable item carrying it;
+    ``on="title"`` returns every selectable item whose title equals the request (remakes and
+    re-releases included).  Requests with no match give no row.
+    """
+    if on == "label":
+        items = resolve_labels(selectable).select(F.col("label").alias("requested"), "item")
+    elif on == "title":
+        items = selectable.select(F.col("title").alias("requested"), "item")
+    else:
+        raise ValueError("on must be 'label' or 'title'")
+    return requests.join(items, "requested")
+
+
 def shared_labels(catalog: DataFrame) -> DataFrame:
     """Labels carried by two or more items, with their ids in ascending order."""
     return (catalog.groupBy("label")
@@ -92,8 +108,9 @@ def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
     labels = listing.groupBy("label").agg(F.min("position").alias("position"))
     labels = labels.withColumn("_low", F.lower("label"))
 
-    terms = (searches.select(F.lower("term").alias("_term"))
-             .where(F.char_length("_term") >= min_length).distinct())
+    # The minimum length applies to the term as typed.
+    typed = searches.where(F.char_length("term") >= min_length)
+    terms = typed.select(F.lower("term").alias("_term")).distinct()
     terms = terms.withColumn("_k", F.least(F.char_length("_term"), F.lit(gram)))
 
     def grams(df: DataFrame, text: str, k: F.Column) -> DataFrame:
@@ -120,6 +137,6 @@ def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
     matches = (rarest.join(label_grams, ["_k", "_gram"])
                .where(F.col("_low").contains(F.col("_term")))
                .select("_term", "label", "position"))
-    return (searches.select("search_id", F.lower("term").alias("_term"))
+    return (typed.select("search_id", F.lower("term").alias("_term"))
             .join(matches, "_term")
             .select("search_id", "label", "position"))

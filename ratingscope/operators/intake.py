@@ -92,12 +92,14 @@ def allocate_user_ids(sessions: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def intake_submissions(forms: DataFrame, selectable: DataFrame, ratings: DataFrame,
-                       keep: str = "last", truncate: bool = False) -> DataFrame:
+                       keep: str = "last", truncate: bool = False,
+                       as_of=None) -> DataFrame:
     """Training rows for new users: ``session, user, item, rating, date``.
 
     ``keep="last"`` keeps, per session and label, only the accepted submission with the largest
     ``seq`` (what the form shows back); ``keep="all"`` keeps every accepted submission, one row
-    per distinct (session, seq).  ``truncate`` turns ratings into whole stars.
+    per distinct (session, seq).  ``truncate`` turns ratings into whole stars.  A submission
+    without a time is dated ``as_of`` (default: today).
     """
     accepted = accepted_submissions(forms, label_items(selectable))
     if keep == "last":
@@ -116,7 +118,10 @@ def intake_submissions(forms: DataFrame, selectable: DataFrame, ratings: DataFra
     rating = truncate_stars("value") if truncate else F.col("value")
     return kept.join(ids, "session").select(
         "session", F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
-        rating.cast("float").alias("rating"), F.col("submitted_at").cast("date").alias("date"))
+        rating.cast("float").alias("rating"),
+        F.coalesce(F.col("submitted_at").cast("date"),
+                   F.lit(as_of).cast("date") if as_of is not None else F.current_date())
+        .alias("date"))
 
 
 def rejected_submissions(forms: DataFrame, selectable: DataFrame) -> DataFrame:

@@ -78,3 +78,13 @@ def test_shared_and_resolved_labels(spark):
     resolved = {r.label: (r.item, r.n_items) for r in cat.resolve_labels(c).collect()}
     assert resolved["Harbor Lights - 1999"] == (10, 2)
     assert resolved["Harbor Lights - 2003"] == (20, 1)
+
+
+def test_resolve_items_by_label_or_title(spark):
+    requests = spark.createDataFrame([("Harbor Lights - 2003",), ("Harbor Lights",),
+                                      ("Nothing",)], "requested string")
+    by_label = sorted(tuple(r) for r in cat.resolve_items(requests, fx.catalog(spark)).collect())
+    assert by_label == [("Harbor Lights - 2003", 20)]
+    by_title = sorted(tuple(r) for r in cat.resolve_items(requests, fx.catalog(spark),
+                                                          on="title").collect())
+    assert by_title == [("Harbor Lights", 10), ("Harbor Lights", 20)]

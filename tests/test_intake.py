@@ -56,3 +56,11 @@ def test_intake_plan_writes_the_report(spark, workdir):
     stored = spark.read.parquet(workdir + "/rejected")
     assert stored.count() == 4
     assert result.rows.count() == 3
+
+
+def test_missing_time_takes_the_given_day(spark):
+    import datetime as dt
+    forms = spark.createDataFrame([("s", 1, "Untitled Reel", "3", None)], fx.FORMS_SCHEMA)
+    rows = ik.intake_submissions(forms, fx.catalog(spark), fx.ratings(spark),
+                                 as_of=dt.date(2006, 3, 1)).collect()
+    assert [(r.item, str(r.date)) for r in rows] == [(30, "2006-03-01")]
