@@ -57,8 +57,10 @@ def test_search_laws(spark, term):
     # Case does not matter (for letters whose case maps both ways).
     if term.lower() == term.upper().lower():
         assert hits[0] == hits[1] == hits[2]
-    # A longer term matches a subset of what its prefix matches.
-    assert hits[3] <= hits[0]
+    # A longer term matches a subset of what its prefix matches, once the prefix is long enough
+    # to match anything at all (two characters).
+    if len(term) >= 2:
+        assert hits[3] <= hits[0]
     if len(term) >= 3:
         assert hits[0] <= hits[4]
 
