@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingscope.functions.ratings import parse_cutoff
 from ratingscope.session import path_exists
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -67,9 +68,18 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("date").cast("date").alias("date"))
 
 
-def read_rating_table(spark: SparkSession, dest: str) -> DataFrame:
-    """Read a stored ratings table back with its declared types."""
+def read_rating_table(spark: SparkSession, dest: str, after=None) -> DataFrame:
+    """Read a stored ratings table back with its declared types.
+
+    ``after`` keeps ratings dated strictly after that day.  On a month-partitioned table the
+    months before it are pruned from the listing, so their folders are never opened.
+    """
     df = spark.read.parquet(dest)
+    if after is not None:
+        day = parse_cutoff(after)
+        if "month" in df.columns:
+            df = df.where(F.col("month") >= F.lit(day.replace(day=1)))
+        df = df.where(F.col("date") > F.lit(day))
     cols = [F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
             F.col("rating").cast("float").alias("rating"), F.col("date").cast("date").alias("date")]
     extra = [F.col(c) for c in df.columns if c not in ("user", "item", "rating", "date")]

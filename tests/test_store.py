@@ -46,3 +46,11 @@ def test_details_csv_keeps_file_order_and_multiline_text(spark, workdir):
     assert got["Untitled Reel"].overview == 'A "quoted", multi\nline overview'
     assert got["Untitled Reel"].tagline == ""
     assert got["Harbor Lights - 1999"].has_details
+
+
+def test_reading_after_a_day_prunes_months(spark, workdir):
+    write_rating_table(fx.ratings(spark), workdir + "/pq")
+    df = read_rating_table(spark, workdir + "/pq", after="2005-11-15")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "month#" in plan
+    assert sorted((r.user, r.item) for r in df.collect()) == [(1, 30), (2, 40)]
