@@ -22,6 +22,18 @@ def test_no_python_evaluation(spark, sf001, name):
         assert node not in plan
 
 
+@pytest.mark.parametrize("name", TABLE_JOBS + ["most_popular_items", "allocate_user_ids",
+                                               "rejected_submissions", "validate_submissions"])
+def test_no_pairs_without_a_key(spark, sf001, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+
+
 def test_ratings_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(jobs.ratings_after_cutoff(spark, sf001))
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(rating), IsNotNull(rated_on)" in plan
