@@ -12,10 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingscope.sources.dumps import (
-    classify_dump_text, list_dump_files, rating_rows_of, read_dump_files, require_dump_files)
+    classify_dump_text, list_dump_files, rating_rows_of, read_dump_files)
 from ratingscope.sources.store import is_complete, read_rating_table, write_rating_table
 from ratingscope.session import path_exists
 

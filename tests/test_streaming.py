@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from ratingscope.operators import intake as ik
 from ratingscope.plans.ingest import ingest_rating_dumps
