@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ratingscope.functions.links import DEFAULT_SEARCH_BASE
-from ratingscope.operators.metadata import read_title_details
+from ratingscope.operators.metadata import new_title_details, read_title_details
 from ratingscope.operators.model import fit_als, recommend_candidates
 from ratingscope.operators.serving import (
     enrich_items, exclude_rated, label_items, require_details, top_n_per_user)
@@ -46,11 +46,18 @@ def serve_from_scores(candidates: DataFrame, new_rows: DataFrame, catalog: DataF
 def recommend_for_sessions(ratings: DataFrame, new_rows: DataFrame, catalog: DataFrame,
                            details_cache: DataFrame, n: int = 10, pool: int = 400,
                            train_on: str = "earlier", search_base: str = DEFAULT_SEARCH_BASE,
-                           **als_options) -> DataFrame:
+                           provider_hits: DataFrame | None = None, image_base: str = "",
+                           page_base: str = "", **als_options) -> DataFrame:
     """Fit once for all sessions and serve each up to ``n`` suggestions.
 
     ``train_on="all"`` trains on every rating instead of the training side of the time split.
+    With ``provider_hits``, labels missing from the cache are first filled from the provider's
+    search hits (blank rows for misses), as :func:`ratingscope.plans.details.refresh_title_details`
+    would store them.
     """
+    if provider_hits is not None:
+        details_cache = details_cache.unionByName(
+            new_title_details(details_cache, catalog, provider_hits, image_base, page_base))
     if train_on == "all":
         train = ratings
     else:

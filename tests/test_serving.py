@@ -64,3 +64,33 @@ def test_serving_chain(spark):
 def test_label_items_drops_unknown_items(spark):
     cands, _, _ = _frames(spark)
     assert 99 not in {r.item for r in sv.label_items(cands, fx.catalog(spark)).collect()}
+
+
+def test_provider_hits_fill_the_cache_before_serving(spark):
+    from tests.test_provider import HITS, HITS_SCHEMA
+    cands, rated, _ = _frames(spark)
+    empty = spark.createDataFrame([], "entry_no bigint, label string, tagline string, "
+                                      "overview string, poster_url string, page_url string")
+    from ratingscope.operators.metadata import new_title_details
+    hits = spark.createDataFrame(HITS, HITS_SCHEMA)
+    filled = empty.unionByName(new_title_details(empty, fx.catalog(spark), hits, "IMG", "PAGE/"))
+    served = serve_from_scores(cands, rated, fx.catalog(spark), filled, n=10)
+    # Only items 10 (hit 902) and 30 (hit 904) have provider details; both are unrated.
+    assert sorted(r.item for r in served.collect()) == [10, 30]
+
+
+def test_recommend_plan_with_provider_hits(spark):
+    from ratingscope.operators.intake import intake_submissions
+    from ratingscope.plans.recommend import recommend_for_sessions
+    from tests.test_provider import HITS, HITS_SCHEMA
+    rows = intake_submissions(fx.forms(spark), fx.catalog(spark), fx.ratings(spark))
+    empty = spark.createDataFrame([], "entry_no bigint, label string, tagline string, "
+                                      "overview string, poster_url string, page_url string")
+    served = recommend_for_sessions(fx.ratings(spark), rows, fx.catalog(spark), empty,
+                                    train_on="all", max_iter=2,
+                                    provider_hits=spark.createDataFrame(HITS, HITS_SCHEMA),
+                                    image_base="IMG", page_base="PAGE/")
+    got = {}
+    for r in served.collect():
+        got.setdefault(r.session, set()).add(r.item)
+    assert got == {"a": {10, 30}, "b": {10, 20}}
