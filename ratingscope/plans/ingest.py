@@ -74,6 +74,7 @@ def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
     """
     paths = list_dump_files(spark, folder, pattern)
     ledger = ingested_files(spark, dest)
+    # The ledger holds one short row per ingested file, like the folder listing itself.
     done = set() if ledger is None else {r[0] for r in ledger.select("file_name").collect()}
     new = [p for p in paths if p.rsplit("/", 1)[-1] not in done]
     if new:
