@@ -3,7 +3,8 @@
 ``boundary = end - floor(fraction * days(end - start))``.  Rows dated on or before the boundary
 form the earlier side.  By default the earlier side trains and the last ``fraction`` of the time
 span is held out; ``train_on="later"`` reverses the sides.  The bounds default to the day before
-the earliest rating and the latest rating, computed as one scalar subquery rather than collected.
+the earliest rating and the latest rating: a scalar subquery inside one query, or resolved once
+with :func:`resolve_bounds` by jobs that run several queries over the same split.
 """
 
 from __future__ import annotations
@@ -30,6 +31,23 @@ def split_boundary(ratings: DataFrame, start: str | dt.date | None = None,
     return ratings.select(F.date_sub(end_c, held)).scalar()
 
 
+def resolve_bounds(ratings: DataFrame, start=None, end=None) -> tuple:
+    """``(start, end)`` as dates, filling the defaults from one aggregate over ``ratings``.
+
+    Jobs that run several Spark queries over the same split (fit, score, join) resolve the
+    bounds once, so the ratings are not rescanned for their date range by every query.  Empty
+    ratings give ``(None, None)``.
+    """
+    s, e = parse_cutoff(start), parse_cutoff(end)
+    if s is None or e is None:
+        first, last = ratings.agg(F.min("date"), F.max("date")).first()
+        if first is None:
+            return None, None
+        s = s if s is not None else first - dt.timedelta(days=1)
+        e = e if e is not None else last
+    return s, e
+
+
 def temporal_split(ratings: DataFrame, start=None, end=None, fraction: float = 0.25,
                    train_on: str = "earlier") -> DataFrame:
     """Every rating with ``side`` = ``train`` or ``test``."""

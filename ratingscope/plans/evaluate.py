@@ -18,7 +18,7 @@ from ratingscope.operators.evaluation import (
     strategy_summary, user_good_rate)
 from ratingscope.operators.model import fit_als, recommend_test_users
 from ratingscope.operators.popularity import item_popularity, most_popular
-from ratingscope.operators.split import temporal_split, test_user_profile
+from ratingscope.operators.split import resolve_bounds, temporal_split, test_user_profile
 
 
 @dataclass
@@ -47,8 +47,13 @@ def model_scores(split: DataFrame, k: int = 100, **als_options) -> DataFrame:
 def evaluate_model_vs_popularity(ratings: DataFrame, k: int = 100, n_popular: int = 100,
                                  split_options: dict | None = None,
                                  **als_options) -> DataFrame:
-    """Per strategy and user: ``n_matched, n_good, good_pct``."""
-    split = temporal_split(ratings, **(split_options or {}))
+    """Per strategy and user: ``n_matched, n_good, good_pct``.
+
+    The split's date range is resolved once up front: the fit, the scoring and the joins are
+    separate Spark queries, and each would otherwise rescan the ratings for it."""
+    options = dict(split_options or {})
+    start, end = resolve_bounds(ratings, options.pop("start", None), options.pop("end", None))
+    split = temporal_split(ratings, start=start, end=end, **options)
     train = split.where("side = 'train'").drop("side")
     test = split.where("side = 'test'").drop("side")
     return user_good_rate(model_scores(split, k, **als_options),

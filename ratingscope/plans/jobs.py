@@ -297,7 +297,9 @@ def recommend_candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 def recommend_test_users(spark: SparkSession, tables: str) -> DataFrame:
     """The 100 best items for each known held-out user."""
-    s = split(spark, tables)
+    ratings = clean(spark, tables)
+    start, end = sp.resolve_bounds(ratings)
+    s = sp.temporal_split(ratings, start=start, end=end)
     model = ml.fit_als(s.where("side = 'train'").drop("side"))
     return ml.recommend_test_users(model, sp.test_user_profile(s), 100)
 

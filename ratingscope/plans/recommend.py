@@ -20,7 +20,7 @@ from ratingscope.operators.metadata import new_title_details, read_title_details
 from ratingscope.operators.model import fit_als, recommend_candidates
 from ratingscope.operators.serving import (
     enrich_items, exclude_rated, label_items, require_details, top_n_per_user)
-from ratingscope.operators.split import train_test, training_set
+from ratingscope.operators.split import resolve_bounds, train_test, training_set
 
 SERVED = ["session", "user", "rank", "item", "score", "label", "tagline", "overview",
           "poster_url", "page_url"]
@@ -61,7 +61,9 @@ def recommend_for_sessions(ratings: DataFrame, new_rows: DataFrame, catalog: Dat
     if train_on == "all":
         train = ratings
     else:
-        train, _ = train_test(ratings, train_on=train_on)
+        # Resolved once: the fit and the scoring are separate Spark queries over the split.
+        start, end = resolve_bounds(ratings)
+        train, _ = train_test(ratings, start=start, end=end, train_on=train_on)
     model = fit_als(training_set(train, new_rows), **als_options)
     cands = recommend_candidates(model, new_rows.select("user"), pool)
     return serve_from_scores(cands, new_rows, catalog, details_cache, n=n,

@@ -58,3 +58,17 @@ def test_flatten_recs_ranks_from_one(spark):
                                 "user int, recommendations array<struct<item:int, score:float>>")
     got = [tuple(r) for r in ml.flatten_recs(arr).collect()]
     assert got == [(7, 1, 3, 4.5), (7, 2, 1, 4.0)]
+
+
+def test_evaluation_popularity_side_is_the_exact_baseline(spark, sf001):
+    from ratingscope.plans import jobs
+    scores = jobs.evaluate_model_vs_popularity(spark, sf001)
+    popular = scores.where("strategy = 'popularity'").drop("strategy")
+    baseline = jobs.popularity_baseline_scores(spark, sf001)
+    assert sorted(map(tuple, popular.collect())) == sorted(map(tuple, baseline.collect()))
+    model = scores.where("strategy = 'model'").collect()
+    assert model and all(0 <= r.good_pct <= 100 and r.n_good <= r.n_matched for r in model)
+    summary = {r.strategy: r for r in jobs.model_strategy_summary(spark, sf001).collect()}
+    pop_summary = jobs.popularity_summary(spark, sf001).first()
+    assert summary["popularity"].n_users == pop_summary.n_users
+    assert abs(summary["popularity"].mean_pct - pop_summary.mean_pct) < 1e-9

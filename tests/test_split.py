@@ -42,3 +42,14 @@ def test_popularity_tie_break_and_least(spark):
     assert [(r.rank, r.item) for r in pop.least_popular(p, n=2).orderBy("rank").collect()] == [
         (1, 7), (2, 9)]
     assert pop.least_popular(p, fraction=0.1).count() == 0
+
+
+def test_resolved_bounds_give_the_same_split(spark, sf001):
+    from ratingscope.plans import jobs
+    clean = jobs.clean(spark, sf001)
+    start, end = sp.resolve_bounds(clean)
+    a = sp.temporal_split(clean).groupBy("side").count().collect()
+    b = sp.temporal_split(clean, start=start, end=end).groupBy("side").count().collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    empty = clean.where("false")
+    assert sp.resolve_bounds(empty) == (None, None)
