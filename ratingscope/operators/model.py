@@ -96,3 +96,19 @@ def recommend_test_users(model: ALSModel, profile: DataFrame, k: int = 100) -> D
 def factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     """User and item factors as ``id int, features array<float>``."""
     return model.userFactors, model.itemFactors
+
+
+def holdout_error(model: ALSModel, test: DataFrame) -> DataFrame:
+    """One row of prediction error on held-out ratings: ``n_rows, n_users, rmse, mae``.
+
+    Only rows whose user and item the model knows are scored (cold rows are dropped); the
+    prediction is the dot product of the two factor vectors, unclipped.  Scoring joins the
+    held-out rows with the factor tables on their ids, so no users x items pairs are formed.
+    """
+    scored = (model.copy().setColdStartStrategy("drop")
+              .transform(test.select("user", "item", "rating")))
+    err = F.col("prediction") - F.col("rating")
+    return scored.agg(F.count(F.lit(1)).alias("n_rows"),
+                      F.count_distinct("user").alias("n_users"),
+                      F.sqrt(F.avg(err * err)).alias("rmse"),
+                      F.avg(F.abs(err)).alias("mae"))

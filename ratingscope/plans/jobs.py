@@ -386,3 +386,13 @@ def rejected_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """Submissions that train nothing, with their label, rating text and the reason."""
     return ik.rejected_submissions(read_table(spark, tables, "rating_forms"),
                                    selectable(spark, tables))
+
+
+def model_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
+    """Prediction error of the model fitted on the training side, on held-out ratings of users
+    and items it knows: ``n_rows, n_users, rmse, mae``."""
+    ratings = clean(spark, tables)
+    start, end = sp.resolve_bounds(ratings)
+    s = sp.temporal_split(ratings, start=start, end=end)
+    model = ml.fit_als(s.where("side = 'train'").drop("side"))
+    return ml.holdout_error(model, s.where("side = 'test'").drop("side"))

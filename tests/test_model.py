@@ -72,3 +72,21 @@ def test_evaluation_popularity_side_is_the_exact_baseline(spark, sf001):
     pop_summary = jobs.popularity_summary(spark, sf001).first()
     assert summary["popularity"].n_users == pop_summary.n_users
     assert abs(summary["popularity"].mean_pct - pop_summary.mean_pct) < 1e-9
+
+
+def test_holdout_error_matches_factor_dot_products(spark):
+    import numpy as np
+    split = _planted(spark)
+    train = split.where("side = 'train'").drop("side")
+    test = split.where("side = 'test'").drop("side")
+    model = ml.fit_als(train)
+    got = ml.holdout_error(model, test).first()
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    errs = [float(users[r.user] @ items[r.item]) - r.rating for r in test.collect()
+            if r.user in users and r.item in items]
+    assert got.n_rows == len(errs)
+    assert abs(got.rmse - float(np.sqrt(np.mean(np.square(errs))))) < 1e-4
+    assert abs(got.mae - float(np.mean(np.abs(errs)))) < 1e-4
+    # The planted structure is learnable: held-out ratings are predicted within a star.
+    assert got.rmse < 1.0
