@@ -82,3 +82,22 @@ def dataset_counts(ratings: DataFrame, selectable: DataFrame) -> DataFrame:
     ).select("n_ratings", "n_users", "n_items",
              n_entries.alias("n_catalog_entries"), n_labels.alias("n_labels"),
              "first_date", "last_date")
+
+
+def item_rating_stats(ratings: DataFrame, like: float = 2.0) -> DataFrame:
+    """Per item: rating rows, distinct users, mean rating and the share of ratings above
+    ``like``.  One aggregate, combined map-side, so a hot item costs one partial row per task."""
+    return ratings.groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("user").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+        (F.count_if(F.col("rating") > like) / F.count(F.lit(1))).alias("liked_share"))
+
+
+def user_activity_profile(ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows, distinct items, first and last day rated."""
+    return ratings.groupBy("user").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("item").alias("n_items"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))

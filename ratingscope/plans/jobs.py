@@ -83,6 +83,16 @@ def repeated_user_item_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return rt.repeated_user_item_pairs(clean(spark, tables))
 
 
+def item_rating_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per item: clean ratings, users, mean rating and share of ratings above 2."""
+    return rt.item_rating_stats(clean(spark, tables))
+
+
+def user_activity_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user: clean ratings, distinct items, first and last day rated."""
+    return rt.user_activity_profile(clean(spark, tables))
+
+
 def dataset_counts(spark: SparkSession, tables: str) -> DataFrame:
     """One-row start-up summary of ratings and selectable catalog entries."""
     return rt.dataset_counts(clean(spark, tables), selectable(spark, tables))

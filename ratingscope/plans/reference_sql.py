@@ -294,6 +294,18 @@ SELECT session_id, seq, label, rating AS rating_text,
             WHEN NOT accepted THEN 'unknown' ELSE 'not_a_number' END AS reason
 FROM checked WHERE NOT accepted OR value IS NULL"""
 
+ITEM_RATING_STATS_SQL = f"""WITH {CLEAN}
+SELECT item, count(*) AS n_ratings, count(DISTINCT "user") AS n_users,
+       avg(rating) AS mean_rating,
+       CAST(count(*) FILTER (WHERE rating > 2) AS DOUBLE) / count(*) AS liked_share
+FROM clean GROUP BY item"""
+
+USER_ACTIVITY_PROFILE_SQL = f"""WITH {CLEAN}
+SELECT "user", count(*) AS n_ratings, count(DISTINCT item) AS n_items,
+       min(date) AS first_date, max(date) AS last_date
+FROM clean GROUP BY "user"
+"""
+
 # Job name -> reference SQL, for the jobs whose result SQL can state.
 BY_JOB = {
     "load_rating_table": LOAD_RATING_TABLE_SQL,
@@ -331,4 +343,6 @@ BY_JOB = {
     "rejected_dump_lines": REJECTED_DUMP_LINES_SQL,
     "dump_file_counts": DUMP_FILE_COUNTS_SQL,
     "rejected_submissions": REJECTED_SUBMISSIONS_SQL,
+    "item_rating_stats": ITEM_RATING_STATS_SQL,
+    "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,
 }
