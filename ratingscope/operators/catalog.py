@@ -140,3 +140,15 @@ def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
     return (typed.select("search_id", F.lower("term").alias("_term"))
             .join(matches, "_term")
             .select("search_id", "label", "position"))
+
+
+def search_term_hits(searches: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per distinct lower-cased typed term: how many searches typed it and how many selectable
+    labels it matches (0 for terms that match nothing, including those under two characters)."""
+    hits = search_titles(searches, listing).groupBy("search_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (searches.select("search_id", F.lower("term").alias("term"))
+            .join(hits, "search_id", "left")
+            .groupBy("term")
+            .agg(F.count(F.lit(1)).alias("n_searches"),
+                 F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n_labels")))

@@ -140,6 +140,12 @@ def search_titles(spark: SparkSession, tables: str) -> DataFrame:
                              cat.title_listing(selectable(spark, tables)))
 
 
+def search_term_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Per distinct typed term (lower-cased): searches typing it and labels it matches."""
+    return cat.search_term_hits(read_table(spark, tables, "title_searches"),
+                                cat.title_listing(selectable(spark, tables)))
+
+
 def resolve_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Each selectable label's item and how many items share it."""
     return cat.resolve_labels(selectable(spark, tables))

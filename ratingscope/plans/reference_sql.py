@@ -306,6 +306,15 @@ SELECT "user", count(*) AS n_ratings, count(DISTINCT item) AS n_items,
 FROM clean GROUP BY "user"
 """
 
+SEARCH_TERM_HITS_SQL = f"""WITH {CLEAN}, {CATALOG}, {RATED},
+labels AS (SELECT DISTINCT label FROM rated),
+terms AS (
+  SELECT lower(term) AS term, count(*) AS n_searches, max(length(term)) AS len
+  FROM title_searches GROUP BY lower(term))
+SELECT t.term, t.n_searches, count(l.label) AS n_labels
+FROM terms t LEFT JOIN labels l ON t.len >= 2 AND contains(lower(l.label), t.term)
+GROUP BY t.term, t.n_searches"""
+
 # Job name -> reference SQL, for the jobs whose result SQL can state.
 BY_JOB = {
     "load_rating_table": LOAD_RATING_TABLE_SQL,
@@ -345,4 +354,5 @@ BY_JOB = {
     "rejected_submissions": REJECTED_SUBMISSIONS_SQL,
     "item_rating_stats": ITEM_RATING_STATS_SQL,
     "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,
+    "search_term_hits": SEARCH_TERM_HITS_SQL,
 }
