@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingscope.llm import byte_bpe, license_scan, packing, token_files
+from ratingscope.llm import byte_bpe, license_scan, packing, token_files, top_products
 from ratingscope.llm.common import table
 from ratingscope.session import scratch_path
 
@@ -39,3 +40,9 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents with a multilingual byte-level vocabulary and decode them again."""
     return byte_bpe.encode_and_decode(table(spark, sf_dir, "documents"),
                                       tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def nearest_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return top_products.top_products(table(spark, sf_dir, "embeddings"), "vec_id", "embedding",
+                                     F.col("id") % 50 == 0)
