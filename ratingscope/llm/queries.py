@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import byte_bpe, license_scan, packing, token_files, top_products
-from ratingscope.llm.common import table
+from ratingscope.llm import (byte_bpe, license_scan, packing, quality, token_files, top_products,
+                             vector_links)
+from ratingscope.llm.common import crc_bucket, table
 from ratingscope.session import scratch_path
 
 
@@ -46,3 +47,23 @@ def nearest_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     return top_products.top_products(table(spark, sf_dir, "embeddings"), "vec_id", "embedding",
                                      F.col("id") % 50 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of all vectors with a cosine of 0.95 or more."""
+    return vector_links.link_vectors(table(spark, sf_dir, "embeddings"))
+
+
+def quality_labels(spark: SparkSession, sf_dir: str, docs: DataFrame) -> DataFrame:
+    """Texts to learn quality from: two thirds of the labelled documents, chosen by their id."""
+    labels = table(spark, sf_dir, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    return (docs.select("doc_id", "text").where(crc_bucket("doc_id", 3) != 1).join(labels, "doc_id")
+            .select(F.col("doc_id").alias("key"), "text", "quality"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of all documents, learned from two thirds of the labelled ones."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_labels(spark, sf_dir, docs))
+    return scored.select("doc_id", F.coalesce(crc_bucket("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+                         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
