@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import (byte_bpe, license_scan, packing, quality, token_files, top_products,
-                             vector_links)
+from ratingscope.llm import (byte_bpe, license_scan, packing, personal_data, quality, token_files,
+                             top_products, vector_links)
 from ratingscope.llm.common import crc_bucket, table
 from ratingscope.session import scratch_path
 
@@ -67,3 +67,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality_labels(spark, sf_dir, docs))
     return scored.select("doc_id", F.coalesce(crc_bucket("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
                          "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data, and terms that disclose it, in all documents."""
+    return personal_data.span_report(personal_data.scan_personal_data(table(spark, sf_dir, "documents")))
