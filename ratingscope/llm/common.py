@@ -126,3 +126,32 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 def crc_bucket(column: str, buckets: int):
     """The crc32 of an id written as text, modulo ``buckets``: a stable split into folds."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
+
+
+def bitmap(keys: DataFrame, column: str, size: int = 1 << 19) -> np.ndarray:
+    """A bitmap of ``size`` bytes with a bit set for each 64-bit key.
+
+    It thins out rows before a join; more keys let more rows through, but never lose one.
+    """
+    def mark(batches: Iterator) -> Iterator[dict]:
+        bits = np.zeros(8 * size, bool)
+        for batch in batches:
+            bits[_slots(np.asarray(batch.column("key")), size)] = True
+        at = np.flatnonzero(packed := np.packbits(bits, bitorder="little"))
+        yield {"at": at, "byte": packed[at].astype(int)}
+
+    parts = map_rows(keys.coalesce(32), [F.col(column).alias("key")], mark, "at int, byte int", 4096)
+    out = np.zeros(size, np.uint8)
+    found = parts.groupBy("at").agg(F.bit_or("byte").alias("byte")).toPandas()
+    out[found["at"]] = found["byte"]
+    return out
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    return (mix(keys.astype(np.int64).view(np.uint64)) % np.uint64(8 * size)).astype(np.int64)
+
+
+def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be among those a bitmap was made of."""
+    slots = _slots(keys, len(bits))
+    return bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import blank_words, map_rows, stored, texts_of
+from ratingscope.llm.common import bitmap, blank_words, map_rows, marked, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -113,31 +113,13 @@ def _term_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
         for batch in batches:
             for text in texts_of(batch):
                 words = set(blank_words(text))
-                hashes = np.fromiter((xxhash.xxh3_64_intdigest(x) for x in words), np.uint64, len(words))
-                slots = (hashes % np.uint64(8 * len(wanted))).astype(np.int64)
-                seen.update(hashes[wanted[slots >> 3] >> (slots & 7) & 1 == 1].tolist())
-        yield {"term": [x - (1 << 63) for x in seen], "n": list(seen.values())}
+                hashes = np.fromiter(map(_hash, words), np.int64, len(words))
+                seen.update(hashes[marked(wanted, hashes)].tolist())
+        yield {"term": list(seen), "n": list(seen.values())}
 
     return map_rows(docs, ["text"], count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def _bitmap(terms: DataFrame, size: int = 1 << 19) -> np.ndarray:
-    """A bitmap of ``size`` bytes with a bit set for each term."""
-    def mark(batches: Iterator) -> Iterator[dict]:
-        bits = np.zeros(8 * size, bool)
-        for batch in batches:
-            hashes = [x + (1 << 63) for x in batch.column("term").to_pylist()]
-            bits[np.array(hashes, np.uint64) % np.uint64(8 * size)] = True
-        at = np.flatnonzero(packed := np.packbits(bits, bitorder="little"))
-        yield {"at": at, "byte": packed[at].astype(int)}
-
-    out = np.zeros(size, np.uint8)
-    for at, byte in map_rows(terms, ["term"], mark, "at int, byte int", 4096).groupBy("at").agg(
-            F.bit_or("byte")).collect():
-        out[at] = byte
-    return out
-
-
 def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE,
                      contexts: int = CONTEXTS) -> DataFrame:
     """Spans of terms that disclose an entity beside them: text_key, terms (start and end).
@@ -156,7 +138,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISC
     together = by_text.join(texts, "text_key").groupBy("entity", "term").agg(F.sum("copies").alias("n_both"))
     entities = (near.select("entity", "text_key").distinct().join(texts, "text_key").groupBy("entity")
                 .agg(F.sum("copies").alias("n_entity")))
-    counts = _term_counts(docs, _bitmap(pairs.select("term").distinct()))
+    counts = _term_counts(docs, bitmap(pairs, "term"))
     shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     telling = (together.join(entities, "entity").join(counts, "term")
                .where(shared >= disclosure * F.log(F.lit(total) / F.col("n_entity"))).select("entity", "term"))

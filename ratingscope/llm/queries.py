@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import (byte_bpe, license_scan, packing, personal_data, quality, token_files,
-                             top_products, vector_links)
+from ratingscope.llm import (byte_bpe, license_scan, packing, personal_data, quality, shingle_join,
+                             token_files, top_products, vector_links)
 from ratingscope.llm.common import crc_bucket, table
 from ratingscope.session import scratch_path
 
@@ -72,3 +72,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data, and terms that disclose it, in all documents."""
     return personal_data.span_report(personal_data.scan_personal_data(table(spark, sf_dir, "documents")))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of all documents that share nine tenths of their three-word shingles."""
+    return shingle_join.link_documents(table(spark, sf_dir, "documents"))

@@ -117,7 +117,8 @@ def _shard_search(least: float, beam: int):
             at = np.minimum(np.searchsorted(node, some), len(node) - 1)
             for other in at[node[at] == some].tolist():
                 near[k].add(other)
-                near[other].add(k)
+                if len(near[other]) < 2 * DEGREE:
+                    near[other].add(k)
         graph = np.repeat(np.arange(len(node))[:, None], max(1, *map(len, near)), 1)
         for k, some in enumerate(near):
             graph[k, :len(some)] = sorted(some)
