@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import (byte_bpe, license_scan, packing, personal_data, quality, shingle_join,
-                             token_files, top_products, vector_links)
+from ratingscope.llm import (byte_bpe, language_model, license_scan, packing, personal_data, quality,
+                             shingle_join, token_files, top_products, vector_links)
 from ratingscope.llm.common import crc_bucket, table
 from ratingscope.session import scratch_path
 
@@ -77,3 +77,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of all documents that share nine tenths of their three-word shingles."""
     return shingle_join.link_documents(table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of all documents by a model learned from four fifths of them."""
+    held_out = F.coalesce(crc_bucket("doc_id", 5) == 1, F.lit(False))
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    return language_model.score_texts(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
