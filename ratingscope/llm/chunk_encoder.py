@@ -15,7 +15,7 @@ from functools import lru_cache
 import regex
 
 #: Distinct chunks kept by one Python worker; the cache starts anew beyond that.
-CACHE_CHUNKS = 400_000
+CACHE_CHUNKS = 1_000_000
 
 _BLANKS = [chr(x) for x in range(0x3001) if chr(x).isspace()]
 #: Spaces beside other white space: there a split rule may not cut.
@@ -25,14 +25,20 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _PIECES = regex.compile(r"(?s).*?\p{L}(?![\p{L}\p{M}])|.+\Z")
 
 
-def cut_before_spaces(text: str) -> list[str]:
+def cut_before_spaces(text: str) -> list:
     """Chunks that start with their space, cut only at single spaces between other characters.
 
     Byte-level split patterns attach one space to the word that follows it, so they always cut here.
+    The space is left out of the list; the first chunk, which has none, is a tuple instead.
     """
     uneven = text[:1] == " " or text[-1:] == " " or any(x in text for x in _UNEVEN)
     parts = _CUT.split(text) if uneven else text.split(" ")
-    return parts[:1] + [" " + x for x in parts[1:]]
+    parts[0] = (parts[0],)
+    return parts
+
+
+def _written(chunk: str | tuple[str]) -> str:
+    return chunk[0] if isinstance(chunk, tuple) else " " + chunk
 
 
 def cut_out_blanks(text: str) -> list[str]:
@@ -49,7 +55,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]],
-                 cut: Callable[[str], list[str]], limit: int = CACHE_CHUNKS):
+                 cut: Callable[[str], list], limit: int = CACHE_CHUNKS):
         self.encode_pieces, self.cut, self.limit = encode_pieces, cut, limit
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -61,7 +67,8 @@ class ChunkEncoder:
             self.chunks = {}
         if len(self.pieces) > self.limit:
             self.pieces = {}
-        new = {x: _PIECES.findall(x) for x in set().union(*cut).difference(self.chunks)}
+        written = _written if self.cut is cut_before_spaces else str
+        new = {x: _PIECES.findall(written(x)) for x in set().union(*cut).difference(self.chunks)}
         unknown = list(set().union(*new.values()).difference(self.pieces))
         self.pieces.update(zip(unknown, self.encode_pieces(unknown), strict=True))
         piece = self.pieces.__getitem__
