@@ -70,6 +70,8 @@ def map_rows(df: DataFrame, columns: list, step: Callable, schema: str,
             yield pa.RecordBatch.from_arrays(
                 [x if isinstance(x, pa.Array) else pa.array(x, type=f.type)
                  for x, f in ((out[f.name], f) for f in arrow)], schema=arrow)
+            del out
+        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
     return df.select(*columns).mapInArrow(run, target)
 

@@ -24,7 +24,7 @@ from ratingscope.llm.common import (blank_words, map_rows, mix, pack_sorted, shi
                                     unpack_sorted, word_hashes)
 
 #: Words of a block, and of the text behind one hash range.
-BLOCK_WORDS, RANGE_WORDS = 1 << 20, 1 << 22
+BLOCK_WORDS, RANGE_WORDS = 1 << 19, 1 << 20
 #: One training document in ``ASIDE`` is left out of the pair counts and teaches the mixture weights.
 ASIDE = 10
 #: The end of a text; white space keeps it apart from all words.
