@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -139,14 +140,19 @@ def bitmap(keys: DataFrame, column: str, size: int = 1 << 19) -> np.ndarray:
         bits = np.zeros(8 * size, bool)
         for batch in batches:
             bits[_slots(np.asarray(batch.column("key")), size)] = True
-        at = np.flatnonzero(packed := np.packbits(bits, bitorder="little"))
-        yield {"at": at, "byte": packed[at].astype(int)}
-
-    parts = map_rows(keys.coalesce(32), [F.col(column).alias("key")], mark, "at int, byte int", 4096)
-    out = np.zeros(size, np.uint8)
-    found = parts.groupBy("at").agg(F.bit_or("byte").alias("byte")).toPandas()
-    out[found["at"]] = found["byte"]
-    return out
+        slices = np.packbits(bits, bitorder="little").reshape(64, -1)
+        used = np.flatnonzero(slices.any(1))
+        yield {"slice": used, "bits": [x.tobytes() for x in slices[used]]}
+
+    def unite(group: pd.DataFrame) -> pd.DataFrame:
+        both = np.bitwise_or.reduce([np.frombuffer(x, np.uint8) for x in group["bits"]])
+        return pd.DataFrame({"slice": group["slice"][:1], "bits": [both.tobytes()]})
+
+    parts = map_rows(keys.coalesce(32), [F.col(column).alias("key")], mark, "slice int, bits binary", 4096)
+    out = np.zeros((64, size // 64), np.uint8)
+    for part, bits in parts.groupBy("slice").applyInPandas(unite, "slice int, bits binary").collect():
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
 
 
 def _slots(keys: np.ndarray, size: int) -> np.ndarray:
