@@ -26,7 +26,7 @@ def format_label(title: Column | str, year: Column | str) -> Column:
 def catalog_year(year_text: Column | str) -> Column:
     """Year text of the catalog as an int; ``NULL`` or anything but four digits gives null."""
     y = _col(year_text)
-    return F.when(y.rlike(r"^[0-9]{4}$"), y.cast("int"))
+    return F.when(y.rlike(r"^[0-9]{4}\z"), y.cast("int"))
 
 
 def label_year(label: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A posted star value: optional sign, digits, optionally a point and more digits.
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,10 +18,10 @@ def _col(c: Column | str) -> Column:
 def parse_star_value(text: Column | str) -> Column:
     """Posted rating text as a double rounded half-even to one decimal; null if not a number.
 
-    Surrounding blanks are removed.  The number is rounded as a decimal, so ``4.35`` gives 4.4
+    Surrounding white space is removed.  The number is rounded as a decimal, so ``4.35`` gives 4.4
     and ``4.25`` gives 4.2, exactly as written rather than as its nearest binary double.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
     dec = t.try_cast("decimal(38,18)")
     return F.when(t.rlike(_NUMBER), F.bround(dec, 1).cast("double"))
 

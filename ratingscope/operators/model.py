@@ -3,14 +3,13 @@
 The model is MLlib's blocked alternating least squares (Zhou et al., 2008): users and items are
 hash-partitioned into blocks and each iteration shuffles factor blocks, never a users x items
 matrix.  Top-k scoring uses MLlib's blocked ``recommendForUserSubset``, which keeps a bounded
-queue per user.  Its output arrays are re-sorted row by row (score descending, item ascending) so
-ties are broken the same way every time, with no shuffle.
+queue per user.  Ties go to the smaller item, also at the last place.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.session import checkpoint_root
@@ -20,31 +19,21 @@ RANK = 8
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
-
-
-def default_blocks(spark) -> int:
-    """User and item block count: the cluster's default parallelism (its cores), at least 10.
-
-    Each block of factors and ratings is one task's work in every iteration, so the count grows
-    with the cluster that the data is sized for; on one machine it stays at 10, where more
-    blocks only add task overhead.
-    """
-    return max(10, int(spark.sparkContext.defaultParallelism))
+# User and item blocks.  MLlib draws the first factors block by block, so the count is part of the
+# model: it never follows the cluster's cores.  Raise it with the data, and keep it for comparable fits.
+BLOCKS = 10
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
-            reg_param: float = REG_PARAM, seed: int = SEED, user_blocks: int | None = None,
-            item_blocks: int | None = None, checkpoint_interval: int = 5) -> ALSModel:
+            reg_param: float = REG_PARAM, seed: int = SEED, user_blocks: int = BLOCKS,
+            item_blocks: int = BLOCKS, checkpoint_interval: int = 5) -> ALSModel:
     """Fit on ``user, item, rating``; predictions are left unclipped.
 
     Iterations are checkpointed to the session's shared checkpoint folder every
     ``checkpoint_interval`` iterations, so a lost executor does not replay the whole lineage.
-    Block counts default to :func:`default_blocks`.
+    The same ratings, seed and block counts give the same model on any cluster.
     """
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    user_blocks = user_blocks or default_blocks(spark)
-    item_blocks = item_blocks or default_blocks(spark)
+    checkpoint_root(train.sparkSession)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating",
               numUserBlocks=user_blocks, numItemBlocks=item_blocks,
@@ -53,6 +42,16 @@ def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
     return als.fit(train.select("user", "item", "rating"))
 
 
+def save_model(model: ALSModel, path: str) -> None:
+    """Keep a fitted model at a new path for later scoring and evaluation."""
+    model.save(path)
+
+
+def load_model(path: str) -> ALSModel:
+    """A model kept by :func:`save_model`."""
+    return ALSModel.load(path)
+
+
 def flatten_recs(recs: DataFrame, user_col: str = "user",
                  array_col: str = "recommendations", score_field: str = "score") -> DataFrame:
     """One row per array element: ``user, rank, item, score`` with ``rank`` = position + 1."""
@@ -79,8 +78,18 @@ def top_k_for_users(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
     removed first.
     """
     subset = users.select(F.col("user").cast("int").alias("user")).distinct()
-    recs = model.recommendForUserSubset(subset, k)
-    return flatten_recs(sort_recommendations(recs))
+    recs = flatten_recs(sort_recommendations(model.recommendForUserSubset(subset, k)))
+    # Items with equal factors tie exactly, and MLlib keeps any of them at the last place.  So each
+    # stands for its whole group, and the k smallest items of a group are all that can be needed.
+    same = Window.partitionBy("features")
+    items = model.itemFactors.select("id", F.min("id").over(same).alias("peers"),
+                                     F.row_number().over(same.orderBy("id")).alias("place"))
+    groups = (recs.join(items.select(F.col("id").alias("item"), "peers"), "item")
+              .select("user", "peers", "score").dropDuplicates(["user", "peers"]))
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    return (groups.join(items.where(F.col("place") <= k).select("peers", F.col("id").alias("item")), "peers")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user", "rank", "item", "score"))
 
 
 def recommend_candidates(model: ALSModel, new_users: DataFrame, pool: int = 400) -> DataFrame:

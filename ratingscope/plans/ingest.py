@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingscope.sources.dumps import (
     classify_dump_text, list_dump_files, rating_rows_of, read_dump_files)
@@ -58,7 +59,7 @@ def ingested_files(spark: SparkSession, dest: str) -> DataFrame | None:
     ledger = f"{dest.rstrip('/')}/_ingested_files"
     if not path_exists(spark, ledger):
         return None
-    return spark.read.parquet(ledger)
+    return spark.read.schema("file_name string").parquet(ledger)
 
 
 def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
@@ -74,9 +75,11 @@ def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
     """
     paths = list_dump_files(spark, folder, pattern)
     ledger = ingested_files(spark, dest)
-    # The ledger holds one short row per ingested file, like the folder listing itself.
-    done = set() if ledger is None else {r[0] for r in ledger.select("file_name").collect()}
-    new = [p for p in paths if p.rsplit("/", 1)[-1] not in done]
+    new = paths
+    if ledger is not None and paths:
+        listed = spark.createDataFrame([(p, p.rsplit("/", 1)[-1]) for p in paths],
+                                       "path string, file_name string")
+        new = [r.path for r in listed.join(ledger, "file_name", "left_anti").orderBy("path").collect()]
     if new:
         rows = rating_rows_of(classify_dump_text(read_dump_files(spark, folder, files=new)),
                               cutoff, with_source=True)
@@ -87,7 +90,10 @@ def ingest_new_dump_files(spark: SparkSession, folder: str, dest: str,
     if not path_exists(spark, dest):
         return spark.createDataFrame([], "user int, item int, rating float, date date, "
                                          "source_file string")
-    return read_rating_table(spark, dest).select("user", "item", "rating", "date", "source_file")
+    rows = read_rating_table(spark, dest)
+    if "source_file" not in rows.columns:  # no file has had a rating after the cutoff yet
+        rows = rows.withColumn("source_file", F.lit(None).cast("string"))
+    return rows.select("user", "item", "rating", "date", "source_file")
 
 
 def write_by_source_file(rows: DataFrame, dest: str) -> None:

@@ -7,7 +7,6 @@ guessed.  Only a local-mode session without that setting gets a fresh local fold
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,17 +78,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -26,8 +26,8 @@ from ratingscope.functions.ratings import parse_cutoff, strip_trailing_cr
 # Lines per segment when a lines table is cut for the forward fill.
 SEGMENT_LINES = 1 << 20
 
-_RATING_LINE = r"^([0-9]+),([0-9]+),([0-9]{4}-[0-9]{2}-[0-9]{2})$"
-_DIGITS = r"^[0-9]+$"
+_RATING_LINE = r"^([0-9]+),([0-9]+),([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
+_DIGITS = r"^[0-9]+\z"
 
 REASONS = ("empty", "bad_header", "before_header", "under_bad_header", "malformed")
 
@@ -102,7 +102,8 @@ def _classify(filled: DataFrame) -> DataFrame:
     block_ok = F.col("_hdr_code") >= 0
     parts = [F.regexp_extract(text, _RATING_LINE, i) for i in (1, 2, 3)]
     date = F.try_to_date(parts[2], "yyyy-MM-dd")
-    good_line = text.rlike(_RATING_LINE) & date.isNotNull()
+    good_line = (text.rlike(_RATING_LINE) & date.isNotNull()
+                 & parts[0].try_cast("int").isNotNull())
     kind = (F.when(text == "", "empty")
             .when(code >= 0, "header")
             .when(code.isNotNull(), "bad_header")

@@ -19,6 +19,11 @@ SUCCESS_MARKER = "_SUCCESS"
 CSV_SCHEMA = "user int, rating int, date timestamp, item int"
 
 
+# Columns of the stored ratings table, and those it may be partitioned by.
+RATING_SCHEMA = "user int, item int, rating float, date date"
+PARTITION_COLUMNS = ("month date", "source_file string")
+
+
 def with_month(ratings: DataFrame) -> DataFrame:
     """Add ``month``: the first day of the rating's month."""
     return ratings.withColumn("month", F.trunc("date", "month"))
@@ -74,16 +79,25 @@ def read_rating_table(spark: SparkSession, dest: str, after=None) -> DataFrame:
     ``after`` keeps ratings dated strictly after that day.  On a month-partitioned table the
     months before it are pruned from the listing, so their folders are never opened.
     """
-    df = spark.read.parquet(dest)
+    # Declared, as a table without rows has no file to take the types from.
+    df = spark.read.schema(RATING_SCHEMA + _partition_column(spark, dest)).parquet(dest)
     if after is not None:
         day = parse_cutoff(after)
         if "month" in df.columns:
             df = df.where(F.col("month") >= F.lit(day.replace(day=1)))
         df = df.where(F.col("date") > F.lit(day))
-    cols = [F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"),
-            F.col("rating").cast("float").alias("rating"), F.col("date").cast("date").alias("date")]
-    extra = [F.col(c) for c in df.columns if c not in ("user", "item", "rating", "date")]
-    return df.select(*cols, *extra)
+    return df
+
+
+def _partition_column(spark: SparkSession, dest: str) -> str:
+    """The declared column of the folders a stored table is split into, if any."""
+    jvm = spark.sparkContext._jvm
+    for column in PARTITION_COLUMNS:
+        folders = jvm.org.apache.hadoop.fs.Path(f"{dest.rstrip('/')}/{column.split()[0]}=*")
+        fs = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.globStatus(folders):
+            return f", {column}"
+    return ""
 
 
 def is_complete(spark: SparkSession, dest: str) -> bool:

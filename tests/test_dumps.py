@@ -133,3 +133,28 @@ def test_incremental_ingest_recovers_when_ledger_was_not_written(spark, workdir)
     os.rmdir(ledger)
     out = ingest_new_dump_files(spark, workdir, dest, "combined_data_*")
     assert out.count() == 3
+
+
+def test_line_ends_and_large_ids_follow_the_rules(spark):
+    lines = ["12\r:", "1,5,2005-07-01", "7:", "1,5,2005-07-01\r\r", "3000000000,5,2005-07-01", "2,4,2005-07-02\r"]
+    table = spark.createDataFrame([("f", k, x) for k, x in enumerate(lines, 1)],
+                                  "file_name string, line_no long, line string")
+    from ratingscope.sources.dumps import classify_lines
+    kinds = [r.kind for r in classify_lines(table).orderBy("line_no").collect()]
+    assert kinds == ["bad_header", "under_bad_header", "header", "malformed", "malformed", "rating"]
+
+
+def test_ingest_survives_files_without_recent_ratings(spark, workdir):
+    import os
+    from ratingscope.plans import ingest
+    folder, dest = f"{workdir}/in", f"{workdir}/out"
+    os.makedirs(folder)
+    write = lambda name, text: open(f"{folder}/{name}", "w").write(text)
+    write("006", "1:\n5,3,2001-01-01\n")
+    run = lambda: [tuple(r) for r in ingest.ingest_new_dump_files(spark, folder, dest, "*").collect()]
+    assert ingest.ingest_rating_dumps(spark, folder, f"{workdir}/all", "*").count() == 0
+    assert run() == [] and run() == []
+    write("007", "2:\n5,3,2005-12-01\n")
+    assert [r[4] for r in run()] == ["007"] and [r[4] for r in run()] == ["007"]
+    os.makedirs(f"{workdir}/stopped/_ingested_files/_temporary")
+    assert len(ingest.ingest_new_dump_files(spark, folder, f"{workdir}/stopped", "*").collect()) == 1

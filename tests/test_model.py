@@ -90,3 +90,21 @@ def test_holdout_error_matches_factor_dot_products(spark):
     assert abs(got.mae - float(np.mean(np.abs(errs)))) < 1e-4
     # The planted structure is learnable: held-out ratings are predicted within a star.
     assert got.rmse < 1.0
+
+
+def test_model_does_not_depend_on_parallelism_and_can_be_kept(spark, workdir):
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(30) for i in range(20) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating float")
+    users = ratings.select("user")
+    best = lambda model: sorted(map(tuple, ml.top_k_for_users(model, users, 5).select("user", "rank", "item").collect()))
+    model = ml.fit_als(ratings.repartition(3))
+    assert best(model) == best(ml.fit_als(ratings.repartition(17)))
+    ml.save_model(model, f"{workdir}/model")
+    assert best(ml.load_model(f"{workdir}/model")) == best(model)
+
+
+def test_ties_at_the_last_place_go_to_the_smaller_item(spark):
+    rows = [(u, i, 5.0 if (u + i) % 2 else 1.0) for u in range(1, 21) for i in range(1, 41)]
+    model = ml.fit_als(spark.createDataFrame(rows, "user int, item int, rating float"))
+    top = ml.top_k_for_users(model, spark.createDataFrame([(1,)], "user int"), 5).orderBy("rank").collect()
+    assert [r.item for r in top] == [2, 4, 6, 8, 10]

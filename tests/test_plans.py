@@ -37,10 +37,11 @@ def test_no_pairs_without_a_key(spark, sf001, name):
 def test_ratings_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(jobs.ratings_after_cutoff(spark, sf001))
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(rating), IsNotNull(rated_on)" in plan
+    assert "GreaterThan" in plan.split("PushedFilters")[1].split("]")[0]
     plan = _plan(jobs.distinct_rated_items(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<user_id:bigint,rating:int,rated_on:timestamp_ntz,item_id:bigint>" \
-        in scan or "ReadSchema" in scan
+    read = scan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in read.split(",")} == {"user_id", "item_id", "rating", "rated_on"}
 
 
 def _unpartitioned_windows(plan: str) -> list[list[str]]:
