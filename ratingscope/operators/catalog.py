@@ -152,3 +152,13 @@ def search_term_hits(searches: DataFrame, listing: DataFrame) -> DataFrame:
             .groupBy("term")
             .agg(F.count(F.lit(1)).alias("n_searches"),
                  F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n_labels")))
+
+
+def items_by_title(titles: DataFrame, selectable: DataFrame) -> DataFrame:
+    """Every selectable item of each distinct ``title``, whatever its year, and how many there are.
+
+    Tells remakes and re-releases of one title apart.  A null or unmatched title gives no row.
+    """
+    counts = selectable.groupBy("title").agg(F.count(F.lit(1)).alias("n_items"))
+    return (titles.select("title").distinct().join(selectable, "title").join(counts, "title")
+            .select("title", "item", "year", "label", "n_items"))

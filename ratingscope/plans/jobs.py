@@ -412,3 +412,8 @@ def model_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
     s = sp.temporal_split(ratings, start=start, end=end)
     model = ml.fit_als(s.where("side = 'train'").drop("side"))
     return ml.holdout_error(model, s.where("side = 'test'").drop("side"))
+
+
+def items_by_title(spark: SparkSession, tables: str) -> DataFrame:
+    """Every selectable item that a submitted title can mean, whatever its year."""
+    return cat.items_by_title(parse_form_labels(spark, tables), selectable(spark, tables))

@@ -88,3 +88,17 @@ def test_resolve_items_by_label_or_title(spark):
     by_title = sorted(tuple(r) for r in cat.resolve_items(requests, fx.catalog(spark),
                                                           on="title").collect())
     assert by_title == [("Harbor Lights", 10), ("Harbor Lights", 20)]
+
+
+def test_items_by_title_tells_remakes_apart(spark, odd):
+    from ratingscope.operators.catalog import items_by_title
+    from ratingscope.plans import jobs
+    selectable = spark.createDataFrame(
+        [(1, 1950, "Dawn", "Dawn - 1950"), (2, 1999, "Dawn", "Dawn - 1999"), (3, None, "dawn", "dawn")],
+        "item int, year int, title string, label string")
+    titles = spark.createDataFrame([("Dawn",), ("Dawn",), ("Dusk",), (None,)], "title string")
+    found = sorted(map(tuple, items_by_title(titles, selectable).collect()))
+    assert found == [("Dawn", 1, 1950, "Dawn - 1950", 2), ("Dawn", 2, 1999, "Dawn - 1999", 2)]
+    rows = jobs.items_by_title(spark, odd)
+    assert rows.count() > 0 and rows.groupBy("title").agg({"n_items": "max", "*": "count"}).where(
+        "`max(n_items)` != `count(1)`").count() == 0
