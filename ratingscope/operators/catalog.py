@@ -105,11 +105,18 @@ def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
     their whole text as the key against an index of that length.  Matching is done once per
     distinct lower-cased term and joined back to the searches afterwards.
     """
-    labels = listing.groupBy("label").agg(F.min("position").alias("position"))
-    labels = labels.withColumn("_low", F.lower("label"))
-
     # The minimum length applies to the term as typed.
     typed = searches.where(F.char_length("term") >= min_length)
+    return (typed.select("search_id", F.lower("term").alias("_term"))
+            .join(_term_matches(typed, listing, min_length, gram), "_term")
+            .select("search_id", "label", "position"))
+
+
+def _term_matches(typed: DataFrame, listing: DataFrame, min_length: int = 2,
+                  gram: int = 3) -> DataFrame:
+    """``_term, label, position``: the labels holding each distinct lower-cased term."""
+    labels = listing.groupBy("label").agg(F.min("position").alias("position"))
+    labels = labels.withColumn("_low", F.lower("label"))
     terms = typed.select(F.lower("term").alias("_term")).distinct()
     terms = terms.withColumn("_k", F.least(F.char_length("_term"), F.lit(gram)))
 
@@ -134,24 +141,20 @@ def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
               .agg(F.min_by(F.struct("_k", "_gram"),
                              F.struct(F.coalesce("_df", F.lit(0)), F.col("_gram"))).alias("_key"))
               .select("_term", "_key._k", "_key._gram"))
-    matches = (rarest.join(label_grams, ["_k", "_gram"])
-               .where(F.col("_low").contains(F.col("_term")))
-               .select("_term", "label", "position"))
-    return (typed.select("search_id", F.lower("term").alias("_term"))
-            .join(matches, "_term")
-            .select("search_id", "label", "position"))
+    return (rarest.join(label_grams, ["_k", "_gram"])
+            .where(F.col("_low").contains(F.col("_term")))
+            .select("_term", "label", "position"))
 
 
 def search_term_hits(searches: DataFrame, listing: DataFrame) -> DataFrame:
     """Per distinct lower-cased typed term: how many searches typed it and how many selectable
     labels it matches (0 for terms that match nothing, including those under two characters)."""
-    hits = search_titles(searches, listing).groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return (searches.select("search_id", F.lower("term").alias("term"))
-            .join(hits, "search_id", "left")
-            .groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n_searches"),
-                 F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n_labels")))
+    typed = searches.where(F.char_length("term") >= 2)
+    hits = _term_matches(typed, listing).groupBy("_term").agg(F.count(F.lit(1)).alias("_n"))
+    return (searches.groupBy(F.lower("term").alias("term"))
+            .agg(F.count(F.lit(1)).alias("n_searches"))
+            .join(hits, F.col("term") == F.col("_term"), "left")
+            .select("term", "n_searches", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_labels")))
 
 
 def items_by_title(titles: DataFrame, selectable: DataFrame) -> DataFrame:

@@ -16,19 +16,24 @@ from ratingscope.operators.catalog import resolve_labels
 from ratingscope.operators.ranking import consecutive_rank
 
 
-def validate_submissions(forms: DataFrame, selectable: DataFrame) -> DataFrame:
+def validate_submissions(forms: DataFrame, selectable: DataFrame,
+                         keep: list[str] | None = None) -> DataFrame:
     """Accept or reject each distinct (session, seq) by exact label match.
 
-    ``reason`` is ``ok``, ``missing`` (null or empty label) or ``unknown``.
+    ``reason`` is ``ok``, ``missing`` (null or empty label) or ``unknown``.  ``keep`` names further
+    columns of the submissions to carry along.
     """
+    keep = keep or []
     labels = selectable.select("label").distinct().withColumn("_known", F.lit(True))
-    subs = forms.select("session_id", "seq", "label").dropDuplicates(["session_id", "seq"])
+    subs = (forms.select("session_id", "seq", "label", *keep)
+            .dropDuplicates(["session_id", "seq"]))
     checked = subs.join(labels, "label", "left")
     missing = F.col("label").isNull() | (F.col("label") == "")
     accepted = F.coalesce(F.col("_known"), F.lit(False)) & ~missing
     return checked.select(
         "session_id", "seq", "label", accepted.alias("accepted"),
-        F.when(accepted, "ok").when(missing, "missing").otherwise("unknown").alias("reason"))
+        F.when(accepted, "ok").when(missing, "missing").otherwise("unknown").alias("reason"),
+        *keep)
 
 
 def coerce_form_ratings(forms: DataFrame) -> DataFrame:
@@ -127,9 +132,7 @@ def intake_submissions(forms: DataFrame, selectable: DataFrame, ratings: DataFra
 def rejected_submissions(forms: DataFrame, selectable: DataFrame) -> DataFrame:
     """Submissions that train nothing, with why: an unknown or missing label, or a rating that
     is not a number."""
-    checked = validate_submissions(forms, selectable)
-    values = forms.select("session_id", "seq", "rating").dropDuplicates(["session_id", "seq"])
-    out = checked.join(values, ["session_id", "seq"])
+    out = validate_submissions(forms, selectable, keep=["rating"])
     bad_value = parse_star_value("rating").isNull()
     return (out.where(~F.col("accepted") | bad_value)
             .select("session_id", "seq", "label", F.col("rating").alias("rating_text"),

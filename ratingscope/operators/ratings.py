@@ -59,7 +59,8 @@ def repeated_user_item_pairs(ratings: DataFrame) -> DataFrame:
     """(user, item) pairs rated more than once, with how their ratings and dates vary."""
     return (ratings.groupBy("user", "item")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("rating").alias("n_distinct_ratings"),
+                 # A pair has few distinct ratings; a set of them needs no second shuffle.
+                 F.size(F.collect_set("rating")).cast("bigint").alias("n_distinct_ratings"),
                  F.min("date").alias("first_date"),
                  F.max("date").alias("last_date"))
             .where(F.col("n_rows") >= 2))
@@ -86,7 +87,7 @@ def dataset_counts(ratings: DataFrame, selectable: DataFrame) -> DataFrame:
 
 def item_rating_stats(ratings: DataFrame, like: float = 2.0) -> DataFrame:
     """Per item: rating rows, distinct users, mean rating and the share of ratings above
-    ``like``.  One aggregate, combined map-side, so a hot item costs one partial row per task."""
+    ``like``.  Combined map-side; the distinct users of a hot item still cost a row each."""
     return ratings.groupBy("item").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("user").alias("n_users"),

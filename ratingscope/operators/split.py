@@ -60,12 +60,19 @@ def temporal_split(ratings: DataFrame, start=None, end=None, fraction: float = 0
     return ratings.select("user", "item", "rating", "date", side.alias("side"))
 
 
-def train_test(ratings: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
-    """The two sides of :func:`temporal_split` as separate frames."""
-    split = temporal_split(ratings, **kwargs)
-    train = split.where(F.col("side") == "train").drop("side")
-    test = split.where(F.col("side") == "test").drop("side")
-    return train, test
+def train_test(ratings: DataFrame, start=None, end=None, fraction: float = 0.25,
+               train_on: str = "earlier") -> tuple[DataFrame, DataFrame]:
+    """The two sides of :func:`temporal_split` as separate frames.
+
+    Each side is a plain date filter, so with known bounds (see :func:`resolve_bounds`) it reaches
+    the scan and skips months of a stored table.  A rating without a date is on neither side.
+    """
+    if train_on not in ("earlier", "later"):
+        raise ValueError("train_on must be 'earlier' or 'later'")
+    boundary = split_boundary(ratings, start, end, fraction)
+    rows = ratings.select("user", "item", "rating", "date")
+    earlier, later = rows.where(F.col("date") <= boundary), rows.where(F.col("date") > boundary)
+    return (earlier, later) if train_on == "earlier" else (later, earlier)
 
 
 def split_sizes(ratings: DataFrame, **kwargs) -> DataFrame:

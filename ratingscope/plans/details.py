@@ -22,6 +22,6 @@ def refresh_title_details(spark: SparkSession, cache_path: str, catalog: DataFra
     cache = spark.read.parquet(cache_path)
     new = new_title_details(cache, catalog, hits, image_base, page_base).checkpoint()
     if not new.isEmpty():
-        new.coalesce(1).write.mode("append").parquet(cache_path)
+        new.write.mode("append").parquet(cache_path)
     return spark.read.parquet(cache_path).select(
         "entry_no", "label", "tagline", "overview", "poster_url", "page_url")

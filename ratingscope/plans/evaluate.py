@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from ratingscope.operators.evaluation import (
     join_test_popular, join_test_recs, judge_model, score_density, score_histogram,
     strategy_summary, user_good_rate)
-from ratingscope.operators.model import fit_als, recommend_test_users
+from ratingscope.operators.model import fit_als, top_k_for_users
 from ratingscope.operators.popularity import item_popularity, most_popular
-from ratingscope.operators.split import resolve_bounds, temporal_split, test_user_profile
+from ratingscope.operators.split import resolve_bounds, train_test
 
 
 @dataclass
@@ -35,12 +35,9 @@ def popularity_scores(train: DataFrame, test: DataFrame, n: int = 100) -> DataFr
     return join_test_popular(test, most_popular(item_popularity(train), n))
 
 
-def model_scores(split: DataFrame, k: int = 100, **als_options) -> DataFrame:
+def model_scores(train: DataFrame, test: DataFrame, k: int = 100, **als_options) -> DataFrame:
     """Judged held-out rows among each known test user's ``k`` best model items."""
-    train = split.where("side = 'train'").drop("side")
-    test = split.where("side = 'test'").drop("side")
-    model = fit_als(train, **als_options)
-    recs = recommend_test_users(model, test_user_profile(split), k)
+    recs = top_k_for_users(fit_als(train, **als_options), test, k)
     return judge_model(join_test_recs(test, recs))
 
 
@@ -53,10 +50,8 @@ def evaluate_model_vs_popularity(ratings: DataFrame, k: int = 100, n_popular: in
     separate Spark queries, and each would otherwise rescan the ratings for it."""
     options = dict(split_options or {})
     start, end = resolve_bounds(ratings, options.pop("start", None), options.pop("end", None))
-    split = temporal_split(ratings, start=start, end=end, **options)
-    train = split.where("side = 'train'").drop("side")
-    test = split.where("side = 'test'").drop("side")
-    return user_good_rate(model_scores(split, k, **als_options),
+    train, test = train_test(ratings, start=start, end=end, **options)
+    return user_good_rate(model_scores(train, test, k, **als_options),
                           popularity_scores(train, test, n_popular))
 
 

@@ -48,12 +48,15 @@ def split(spark: SparkSession, tables: str) -> DataFrame:
     return sp.temporal_split(clean(spark, tables))
 
 
-def train_side(spark: SparkSession, tables: str) -> DataFrame:
-    return split(spark, tables).where("side = 'train'").drop("side")
+def sides(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out ratings; the bounds are read once, so both are date filters."""
+    ratings = clean(spark, tables)
+    start, end = sp.resolve_bounds(ratings)
+    return sp.train_test(ratings, start=start, end=end)
 
 
-def test_side(spark: SparkSession, tables: str) -> DataFrame:
-    return split(spark, tables).where("side = 'test'").drop("side")
+def train_side(spark: SparkSession, tables: str) -> DataFrame:
+    return sides(spark, tables)[0]
 
 
 def new_user_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,9 +261,7 @@ def least_popular_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def join_test_popular(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out rows of the 100 most-rated items, judged."""
-    s = split(spark, tables)
-    train = s.where("side = 'train'").drop("side")
-    test = s.where("side = 'test'").drop("side")
+    train, test = sides(spark, tables)
     return evaluate_plan.popularity_scores(train, test, 100)
 
 
@@ -276,9 +277,7 @@ def popularity_summary(spark: SparkSession, tables: str) -> DataFrame:
     counted per user (test rows, matched, good) and over users, so held-out users without a
     match are counted in the same pass.
     """
-    s = split(spark, tables)
-    train = s.where("side = 'train'").drop("side")
-    test = s.where("side = 'test'").drop("side")
+    train, test = sides(spark, tables)
     top = F.broadcast(pop.most_popular(pop.item_popularity(train), 100).select(
         "item", F.lit(True).alias("_top")))
     per_user = (test.join(top, "item", "left")
@@ -313,11 +312,8 @@ def recommend_candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 def recommend_test_users(spark: SparkSession, tables: str) -> DataFrame:
     """The 100 best items for each known held-out user."""
-    ratings = clean(spark, tables)
-    start, end = sp.resolve_bounds(ratings)
-    s = sp.temporal_split(ratings, start=start, end=end)
-    model = ml.fit_als(s.where("side = 'train'").drop("side"))
-    return ml.recommend_test_users(model, sp.test_user_profile(s), 100)
+    train, test = sides(spark, tables)
+    return ml.top_k_for_users(ml.fit_als(train), test, 100)
 
 
 def recommend_for_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -407,11 +403,8 @@ def rejected_submissions(spark: SparkSession, tables: str) -> DataFrame:
 def model_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
     """Prediction error of the model fitted on the training side, on held-out ratings of users
     and items it knows: ``n_rows, n_users, rmse, mae``."""
-    ratings = clean(spark, tables)
-    start, end = sp.resolve_bounds(ratings)
-    s = sp.temporal_split(ratings, start=start, end=end)
-    model = ml.fit_als(s.where("side = 'train'").drop("side"))
-    return ml.holdout_error(model, s.where("side = 'test'").drop("side"))
+    train, test = sides(spark, tables)
+    return ml.holdout_error(ml.fit_als(train), test)
 
 
 def items_by_title(spark: SparkSession, tables: str) -> DataFrame:

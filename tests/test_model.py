@@ -37,7 +37,7 @@ def test_model_beats_popularity_on_planted_data(spark):
     split = _planted(spark).select("user", "item", "rating", "date", "side")
     train = split.where("side = 'train'").drop("side")
     test = split.where("side = 'test'").drop("side")
-    rates = ev.user_good_rate(model_scores(split, 10), popularity_scores(train, test, 100))
+    rates = ev.user_good_rate(model_scores(train, test, 10), popularity_scores(train, test, 100))
     summary = {r.strategy: r.mean_pct for r in ev.strategy_summary(rates).collect()}
     assert summary == {"model": 100.0, "popularity": 50.0}
 

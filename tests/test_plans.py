@@ -44,6 +44,11 @@ def test_ratings_filters_and_columns_reach_the_scan(spark, sf001):
     assert {c.split(":")[0] for c in read.split(",")} == {"user_id", "item_id", "rating", "rated_on"}
 
 
+def test_each_side_of_the_split_is_a_pushed_date_filter(spark, sf001):
+    for side, comparison in zip(jobs.sides(spark, sf001), ("LessThan", "GreaterThan")):
+        assert f"{comparison}" in _plan(side).split("PushedFilters")[1].split("]")[0]
+
+
 def _unpartitioned_windows(plan: str) -> list[list[str]]:
     """For each window with no partition key, the lines of its subtree."""
     lines = plan.splitlines()

@@ -44,7 +44,7 @@ def test_submission_stream_equals_batch_intake(spark, workdir):
         spark.createDataFrame(part, fx.FORMS_SCHEMA).coalesce(1).write.parquet(f"{forms_dir}/p{k}")
         stream = (spark.readStream.schema(si.FORMS_SCHEMA).option("maxFilesPerTrigger", "1")
                   .parquet(f"{forms_dir}/*"))
-        q = si.start_submission_intake(spark, stream, items, 4, store, ckpt, buckets=4,
+        q = si.start_submission_intake(spark, stream, items, 4, store, ckpt,
                                        available_now=True)
         q.awaitTermination()
     got = si.current_intake(spark, store)
@@ -56,7 +56,7 @@ def test_submission_stream_equals_batch_intake(spark, workdir):
     assert sorted(ids.values()) == [4, 5, 6] and len(ids) == 3
     # A stop and restart with nothing new changes nothing, ids included.
     stream = spark.readStream.schema(si.FORMS_SCHEMA).parquet(f"{forms_dir}/*")
-    si.start_submission_intake(spark, stream, items, 4, store, ckpt, buckets=4,
+    si.start_submission_intake(spark, stream, items, 4, store, ckpt,
                                available_now=True).awaitTermination()
     again = si.current_intake(spark, store)
     assert key(again) == key(got)
@@ -67,8 +67,8 @@ def test_replayed_batch_is_idempotent(spark, workdir):
     store = workdir + "/state"
     items = ik.label_items(fx.catalog(spark))
     batch = fx.forms(spark)
-    si.merge_batch(batch, 0, items, 10, store, buckets=4)
+    si.merge_batch(batch, 0, items, 10, store)
     first = sorted(tuple(r) for r in si.current_intake(spark, store).collect())
-    si.merge_batch(batch, 0, items, 10, store, buckets=4)
+    si.merge_batch(batch, 0, items, 10, store)
     assert sorted(tuple(r) for r in si.current_intake(spark, store).collect()) == first
     assert {r.user for r in si.current_intake(spark, store).collect()} == {10, 11}
