@@ -81,3 +81,28 @@ def top_n_per_user(eligible: DataFrame, n: int = 10, order_by: str = "score") ->
     return (eligible.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= n)
             .select(*rest, F.col("_rn").cast("int").alias("rank")))
+
+
+def serving_coverage(sessions: DataFrame, candidates: DataFrame, new_rows: DataFrame,
+                     catalog: DataFrame, details: DataFrame, n: int = 10) -> DataFrame:
+    """Per session, how many of its user's candidates are left after each serving step.
+
+    ``sessions`` has every ``session``, also those without a training row in ``new_rows``: their
+    user is null and their counts are 0.  ``details`` has one row per label with ``has_details``.
+    """
+    rated = new_rows.select("user", "item").distinct().withColumn("_rated", F.lit(True))
+    shown = catalog.select("item", "label").join(details.select("label", "has_details"), "label", "left")
+    unseen = F.col("_rated").isNull()
+    labelled = unseen & F.col("label").isNotNull()
+    steps = (candidates.select("user", "item").join(rated, ["user", "item"], "left")
+             .join(shown, "item", "left").groupBy("user")
+             .agg(F.count(F.lit(1)).alias("n_candidates"), F.count_if(unseen).alias("n_unseen"),
+                  F.count_if(labelled).alias("n_labelled"),
+                  F.count_if(labelled & F.col("has_details")).alias("n_detailed"))
+             .withColumn("n_served", F.least("n_detailed", F.lit(n))))
+    users = new_rows.groupBy("session", "user").agg(F.count(F.lit(1)).alias("n_ratings"))
+    counts = ["n_ratings", "n_candidates", "n_unseen", "n_labelled", "n_detailed", "n_served"]
+    return (sessions.select("session").distinct().join(users, "session", "left")
+            .join(steps, "user", "left")
+            .select("session", "user",
+                    *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts)))

@@ -18,6 +18,7 @@ from ratingscope.operators import metadata as md
 from ratingscope.operators import model as ml
 from ratingscope.operators import popularity as pop
 from ratingscope.operators import ratings as rt
+from ratingscope.operators import serving as sv
 from ratingscope.operators import split as sp
 from ratingscope.plans import evaluate as evaluate_plan
 from ratingscope.plans import recommend as recommend_plan
@@ -410,3 +411,13 @@ def model_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
 def items_by_title(spark: SparkSession, tables: str) -> DataFrame:
     """Every selectable item that a submitted title can mean, whatever its year."""
     return cat.items_by_title(parse_form_labels(spark, tables), selectable(spark, tables))
+
+
+def session_serving_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per submitting session, how many suggestions survive each serving step: why a list is short."""
+    rows = new_user_rows(spark, tables).checkpoint()
+    model = ml.fit_als(sp.training_set(train_side(spark, tables), rows))
+    sessions = read_table(spark, tables, "rating_forms").select(F.col("session_id").alias("session"))
+    return sv.serving_coverage(
+        sessions, ml.recommend_candidates(model, rows.select("user"), 400), rows,
+        catalog(spark, tables), read_title_details(spark, tables), n=10)

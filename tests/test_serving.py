@@ -2,6 +2,7 @@
 
 from ratingscope.operators import serving as sv
 from ratingscope.operators.metadata import read_title_details
+from ratingscope.plans import jobs
 from ratingscope.plans.recommend import serve_from_scores
 from tests import fixtures as fx
 
@@ -94,3 +95,26 @@ def test_recommend_plan_with_provider_hits(spark):
     for r in served.collect():
         got.setdefault(r.session, set()).add(r.item)
     assert got == {"a": {10, 30}, "b": {10, 20}}
+
+
+def test_coverage_counts_what_each_step_leaves(spark):
+    new_rows = spark.createDataFrame([("a", 4, 10), ("a", 4, 20), ("b", 5, 30)],
+                                     "session string, user int, item int")
+    candidates = spark.createDataFrame(
+        [(u, i) for u in (4, 5) for i in (10, 20, 30, 40, 99)], "user int, item int")
+    details = spark.createDataFrame([("Untitled Reel", True), ("Harbor Lights - 1999", True),
+                                     ("Harbor Lights - 2003", False)],
+                                    "label string, has_details boolean")
+    sessions = spark.createDataFrame([("a",), ("a",), ("b",), ("c",)], "session string")
+    got = {tuple(r) for r in sv.serving_coverage(sessions, candidates, new_rows, fx.catalog(spark),
+                                              details, n=10).collect()}
+    assert got == {("a", 4, 2, 5, 3, 2, 1, 1), ("b", 5, 1, 5, 4, 3, 1, 1),
+                   ("c", None, 0, 0, 0, 0, 0, 0)}
+
+
+def test_served_counts_agree_with_the_served_table(spark, sf001):
+    rows = jobs.session_serving_coverage(spark, sf001).collect()
+    assert rows and all(r.n_candidates >= r.n_unseen >= r.n_labelled >= r.n_detailed >= r.n_served
+                        for r in rows)
+    served = dict(map(tuple, jobs.recommend_for_sessions(spark, sf001).groupBy("session").count().collect()))
+    assert {r.session: r.n_served for r in rows if r.n_served} == served
