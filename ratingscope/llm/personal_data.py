@@ -58,7 +58,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     digits = lambda m: re.sub("[^0-9]", "", m.group())
     found = [(a, 0, b) for a, b in _emails(text)]
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.group().split("."))]
+              if all(len(x) <= 3 and int(x or 0) <= 255
+                     for x in (part.lstrip("0") for part in m.group().split(".")))]
     found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text)
               if 12 <= len(d := digits(m)) <= 19 and _luhn(d)]
     if "+" in text:
