@@ -17,12 +17,11 @@ import regex
 #: Distinct chunks kept by one Python worker; the cache starts anew beyond that.
 CACHE_CHUNKS = 1_000_000
 
-_BLANKS = [chr(x) for x in range(0x3001) if chr(x).isspace()]
-#: Spaces beside other white space: there a split rule may not cut.
-_UNEVEN = [x for c in _BLANKS for x in {c + " ", " " + c}]
+_OTHER_BLANKS = [chr(x) for x in range(0x3001) if chr(x).isspace() and x != 32]
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A piece ends with a letter that neither a letter nor a combining mark follows.
 _PIECES = regex.compile(r"(?s).*?\p{L}(?![\p{L}\p{M}])|.+\Z")
+_MARKS = ".,;:!?"
 
 
 def cut_before_spaces(text: str) -> list:
@@ -31,7 +30,9 @@ def cut_before_spaces(text: str) -> list:
     Byte-level split patterns attach one space to the word that follows it, so they always cut here.
     The space is left out of the list; the first chunk, which has none, is a tuple instead.
     """
-    uneven = text[:1] == " " or text[-1:] == " " or any(x in text for x in _UNEVEN)
+    # At a space beside other white space a split rule may not cut.
+    uneven = text[:1] == " " or text[-1:] == " " or any(
+        c in text and (c + " " in text or " " + c in text) for c in _OTHER_BLANKS) or "  " in text
     parts = _CUT.split(text) if uneven else text.split(" ")
     parts[0] = (parts[0],)
     return parts
@@ -41,6 +42,14 @@ def _written(chunk: str | tuple[str]) -> str:
     return chunk[0] if isinstance(chunk, tuple) else " " + chunk
 
 
+def _pieces(chunk: str) -> list[str]:
+    """A chunk cut after each run of letters; a plain word with its marks needs no search for them."""
+    word = chunk.rstrip(_MARKS)
+    if word[word[:1] == " ":].isalpha():
+        return [word, chunk[len(word):]] if len(word) < len(chunk) else [chunk]
+    return _PIECES.findall(chunk)
+
+
 def cut_out_blanks(text: str) -> list[str]:
     """Chunks between spaces and line feeds, for tokenizers that drop white space."""
     return text.replace("\n", " ").split(" ")
@@ -68,7 +77,7 @@ class ChunkEncoder:
         if len(self.pieces) > self.limit:
             self.pieces = {}
         written = _written if self.cut is cut_before_spaces else str
-        new = {x: _PIECES.findall(written(x)) for x in set().union(*cut).difference(self.chunks)}
+        new = {x: _pieces(written(x)) for x in set().union(*cut).difference(self.chunks)}
         unknown = list(set().union(*new.values()).difference(self.pieces))
         self.pieces.update(zip(unknown, self.encode_pieces(unknown), strict=True))
         piece = self.pieces.__getitem__

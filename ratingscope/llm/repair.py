@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ratingscope.llm.common import gather, mix
+from ratingscope.llm.common import gather
 
 #: Symbols are 16 bits wide on disk, so a vocabulary leaves room for this many rules at most.
 SYMBOLS = 1 << 16
@@ -54,16 +54,26 @@ class Grammar:
         return self.expand(symbols[a:b], size)[start - before:stop - before]
 
 
-def _frequent_pairs(symbols: np.ndarray, most: int, least: int) -> np.ndarray:
-    """Keys (left << 16 | right) of the most frequent neighbours, each counted over the block."""
-    keys = symbols[:-1].astype(np.uint64) << np.uint64(16) | symbols[1:]
-    bins = (mix(keys) >> np.uint64(44)).astype(np.int64)
+def _bins(symbols: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each pair of neighbours."""
+    left, right = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
+    return (symbols[:-1] * left + symbols[1:] * right) >> np.uint32(12)
+
+
+def _keys(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The pairs (left << 16 | right) at some positions."""
+    return symbols[at] << np.uint32(16) | symbols[at + 1]
+
+
+def _frequent_pairs(symbols: np.ndarray, bins: np.ndarray, most: int, least: int) -> np.ndarray:
+    """Sorted keys of the most frequent neighbours, each counted over the block."""
     counts = np.bincount(bins, minlength=_BINS)
     # A pair occurs at most as often as its bin, so bins under the limit hold no frequent pair.
-    limit = max(least, int(np.partition(counts, -most)[-most])) if most < _BINS else least
-    found, n = np.unique(keys[counts[bins] >= limit], return_counts=True)
+    often = counts[counts >= least]
+    limit = int(np.partition(often, -most)[-most]) if len(often) > most else least
+    found, n = np.unique(_keys(symbols, np.flatnonzero((counts >= limit)[bins])), return_counts=True)
     order = np.lexsort((found, -n))[:most]
-    return found[order][n[order] >= least]
+    return np.sort(found[order][n[order] >= least])
 
 
 def _matches(hit: np.ndarray) -> np.ndarray:
@@ -89,16 +99,17 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS, least: int
         room = (SYMBOLS - vocabulary - sum(map(len, rules))) // left
         if len(symbols) < 2 or not room:
             break
-        pairs = np.sort(_frequent_pairs(symbols, room, least))
+        bins = _bins(symbols)
+        pairs = _frequent_pairs(symbols, bins, room, least)
         if not len(pairs):
             break
         first = vocabulary + sum(map(len, rules))
-        may_start = np.zeros(SYMBOLS, bool)
-        may_start[pairs >> np.uint64(16)] = True
-        at = np.flatnonzero(may_start[symbols[:-1]])
-        keys = symbols[at].astype(np.uint64) << np.uint64(16) | symbols[at + 1]
+        replaced = np.zeros(_BINS, bool)
+        replaced[_bins(np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)]))] = True
+        at = np.flatnonzero(replaced[bins])
+        keys = _keys(symbols, at)
         rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        hit = np.zeros(len(symbols), np.int64)
+        hit = np.zeros(len(symbols), np.uint32)
         same = pairs[rule] == keys
         hit[at[same]] = first + rule[same]
         chosen = _matches(hit > 0)
@@ -106,6 +117,6 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS, least: int
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
         symbols = symbols[keep]
-        rules.append(np.stack([pairs >> np.uint64(16), pairs & np.uint64(0xFFFF)], 1))
+        rules.append(np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)], 1))
     pairs = np.concatenate(rules) if rules else np.empty((0, 2))
     return symbols.astype(np.uint16), Grammar(vocabulary, pairs.astype(np.uint16))
