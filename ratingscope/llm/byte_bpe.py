@@ -29,7 +29,7 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+"
     r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+")
 #: Transitions kept before the determinised states are built anew.
-MAX_TRANSITIONS = 200_000
+MAX_TRANSITIONS = 500_000
 _START = -1
 
 
@@ -46,6 +46,7 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.halves: dict[int, tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -54,26 +55,53 @@ class Transducer:
         self.states, self.numbers = [start], {start: 0}
         self.steps: dict[int, tuple[tuple[int, ...], int]] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """The definition: merge the neighbours of lowest rank, leftmost first, while any merge."""
+    def merge(self, data: bytes, below: int | None = None) -> list[int]:
+        """The definition: merge the neighbours of lowest rank, leftmost first, while any merge.
+
+        ``below`` leaves out merges of that rank and above.
+        """
+        below = len(self.ranks) if below is None else below
         parts = [data[k:k + 1] for k in range(len(data))]
         while len(parts) > 1:
             rank, k = min((self.ranks.get(a + b, len(self.ranks)), k)
                           for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
+            if rank >= below:
                 break
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return [self.ranks[x] for x in parts]
 
+    def _halves(self, token: int) -> tuple[int, ...]:
+        """The two tokens whose merge makes ``token``; one for a byte, more if no merge makes it."""
+        if (known := self.halves.get(token)) is None:
+            known = self.halves[token] = tuple(self.merge(self.tokens[token], token))
+        return known
+
     def _fits(self, last: int, token: int) -> bool:
-        """Whether ``token`` can follow ``last`` in an encoding."""
+        """Whether ``token`` can follow ``last`` in an encoding.
+
+        It can unless some merge crosses their border.  Undoing the latest merge on either side, step by
+        step, shows every two parts that ever met there; they merge if no other merge takes one of them first.
+        """
         key = (last, token)
         if (known := self.fitting.get(key)) is None:
-            before = [] if last == _START else [last]
-            data = b"".join(self.tokens[x] for x in [*before, token])
-            known = self.fitting[key] = self.merge(data) == [*before, token]
+            known = self.fitting[key] = len(self._halves(token)) < 3 and (
+                last == _START or not self._border_merges(last, token))
         return known
 
+    def _border_merges(self, left: int, right: int) -> bool:
+        left_taken = right_taken = never = len(self.ranks)
+        while True:
+            rank = self.ranks.get(self.tokens[left] + self.tokens[right], never)
+            if rank < left_taken and rank <= right_taken and rank < never:
+                return True
+            a, b = self._halves(left), self._halves(right)
+            if len(a) == len(b) == 1:
+                return False
+            if len(b) == 1 or len(a) > 1 and left > right:
+                left_taken, left = left, a[-1]
+            else:
+                right_taken, right = right, b[0]
+
     def _step(self, number: int, byte: int) -> tuple[tuple[int, ...], int]:
         """Build one transition: the tokens it emits and the next state."""
         follow, ended = [], None
