@@ -46,6 +46,8 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
+        #: What a token may begin with, and the token that it is itself, if any.
+        self.beginnings = dict.fromkeys(self.prefixes, _START) | ranks
         self.halves: dict[int, tuple[int, ...]] = {}
         self._forget()
 
@@ -104,17 +106,18 @@ class Transducer:
 
     def _step(self, number: int, byte: int) -> tuple[tuple[int, ...], int]:
         """Build one transition: the tokens it emits and the next state."""
-        follow, ended = [], None
+        follow, ended, end = [], None, bytes((byte,))
         for path, partial in self.states[number]:
-            longer = partial + bytes((byte,))
+            longer = partial + end
+            if (token := self.beginnings.get(longer)) is None:
+                continue
             if longer in self.prefixes:
                 follow.append((path, longer))
-            token = self.ranks.get(longer)
-            if ended is None and token is not None and self._fits(path[-1], token):
+            if ended is None and token != _START and self._fits(path[-1], token):
                 ended = (*path, token)
         follow.append((ended, b""))
         agreed = 1
-        shortest = min(len(path) for path, _ in follow)
+        shortest = min([len(path) for path, _ in follow])
         while agreed < shortest and len({path[agreed] for path, _ in follow}) == 1:
             agreed += 1
         state = tuple((path[agreed - 1:], partial) for path, partial in follow)
