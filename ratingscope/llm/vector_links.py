@@ -1,10 +1,9 @@
-"""Near-duplicate vectors by a robust-pruned neighbour graph.
+"""Near-duplicate vectors by comparing all clusters that can share links.
 
-Equal vectors are first merged.  The others are dealt to cluster shards, each vector to its nearest
-few, so that neighbours at a border meet in some shard.  A shard links each vector to near ones in
-different directions (robust pruning); the lists that shards found for a vector are united.  Every
-vector then searches from its shards' medoids towards itself and on through all neighbours in range.
-What it finds is verified in double precision, and a sample is audited against brute force.
+Equal vectors are first merged.  The others are dealt to the cluster of their nearest centre.  A vector
+can only link across the border of two clusters if it lies near enough to that border, so clusters that
+no vector can link are never compared.  The others are compared whole, in blocks of bounded size and in
+double precision.  Every pair of vectors meets at most once, and every link is found.
 """
 
 from __future__ import annotations
@@ -19,12 +18,9 @@ from pyspark.sql import functions as F
 from ratingscope.llm.common import map_rows, ship_package, stored
 from ratingscope.llm.components import connected_components
 
-#: Vectors per cluster on average, clusters of each vector, and the sample that centres are fitted on.
-SHARD_ROWS, OVERLAP, CENTRE_SAMPLE = 2000, 2, 50_000
-#: Neighbours considered and kept for a vector, and how much nearer a kept one must be to prune another.
-CANDIDATES, DEGREE, ALPHA = 48, 24, 1.2
-BEAM, HOPS = 8, 24
-AUDIT_ROWS, LEAST_RECALL = 200, 0.9
+#: Vectors per cluster on average, the most that are compared as one block, and the sample that centres
+#: are fitted on.
+CLUSTER_ROWS, BLOCK_ROWS, CENTRE_SAMPLE = 4000, 6000, 50_000
 
 
 def centres(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -39,99 +35,86 @@ def centres(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
-def pruned_graph(x: np.ndarray) -> list[np.ndarray]:
-    """For each vector near ones in different directions: a kept one removes those closer to it."""
-    n, width = len(x), min(CANDIDATES, len(x) - 1)
-    lists: list[np.ndarray] = []
-    for at in range(0, n, 512):
-        own = x[at:at + 512]
-        near = own @ x.T
-        near[np.arange(len(own)), np.arange(at, at + len(own))] = -2
-        cand = np.argpartition(-near, width - 1, axis=1)[:, :width] if width else np.empty((len(own), 0), int)
-        sims = np.take_along_axis(near, cand, 1)
-        order = np.argsort(-sims, axis=1, kind="stable")
-        cand, sims = np.take_along_axis(cand, order, 1), np.take_along_axis(sims, order, 1)
-        among = np.einsum("nad,nbd->nab", x[cand], x[cand])
-        alive, kept = np.ones(cand.shape, bool), np.zeros(cand.shape, bool)
-        for j in range(width):
-            keep = alive[:, j] & (kept.sum(1) < DEGREE)
-            kept[:, j] = keep
-            closer = ALPHA ** 2 * (1 - among[:, j]) <= 1 - sims
-            alive &= ~(keep[:, None] & closer)
-        lists += [c[k] for c, k in zip(cand, kept)]
-    return lists
-
-
-def range_search(x: np.ndarray, graph: np.ndarray, least: float, beam: int) -> list[np.ndarray]:
-    """For each vector the others with cosine of ``least`` or more that the graph leads to.
-
-    ``graph`` holds neighbours padded with the vector itself.  All vectors walk at once from the
-    medoid, keeping the ``beam`` best places; from what lies in range, itself included, the search goes on
-    until no neighbour in range is new.
+def groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of a table of links the first row of its connected group, or -1."""
+    row, column = np.full(len(linked), -1), np.full(linked.shape[1], -1)
+    for first in np.flatnonzero(linked.any(1)):
+        new = np.array([first]) if row[first] < 0 else np.empty(0, int)
+        while len(new):
+            row[new] = first
+            reached = np.flatnonzero(linked[new].any(0) & (column < 0))
+            column[reached] = first
+            new = np.flatnonzero(linked[:, reached].any(1) & (row < 0))
+    return row, column
+
+
+def _bordering(nodes: DataFrame, middle: np.ndarray, least: float) -> DataFrame:
+    """Pairs (a, b) of clusters, a <= b, that vectors of both sides could link.
+
+    The border of two clusters is the plane between their centres.  Linked vectors on its two sides are no
+    nearer to each other than each is to the plane.
     """
-    found: list[np.ndarray] = []
-    medoid = int(np.argmax(x @ x.mean(0)))
-    for at in range(0, len(x), 256):
-        own = x[at:at + 256]
-        rows = np.arange(len(own))
-        places = np.full((len(own), beam), medoid)
-        best = np.full(len(own), -2.0)
-        for _ in range(HOPS):
-            seen = np.sort(np.concatenate([places, graph[places].reshape(len(own), -1)], 1), 1)
-            score = np.einsum("nkd,nd->nk", x[seen], own)
-            score[:, 1:][seen[:, 1:] == seen[:, :-1]] = -3
-            top = np.argpartition(-score, beam - 1, axis=1)[:, :beam]
-            places, now = np.take_along_axis(seen, top, 1), score.max(1)
-            if (now <= best).all():
-                break
-            best = np.maximum(now, best)
-        inside = np.zeros((len(own), len(x)), bool)
-        # A vector is a node too, so where its own walk ended short its neighbours still count.
-        q, node = np.concatenate([np.repeat(rows, beam), rows]), np.concatenate([places.ravel(), at + rows])
-        while len(q):
-            new = (~inside[q, node]) & (np.einsum("kd,kd->k", x[node], own[q]) >= least)
-            q, node = q[new], node[new]
-            if not len(q):
-                break
-            inside[q, node] = True
-            reach = np.zeros_like(inside)
-            reach[np.repeat(q, graph.shape[1]), graph[node].ravel()] = True
-            q, node = np.nonzero(reach & ~inside)
-        inside[rows, at + rows] = False
-        found += [np.flatnonzero(x) for x in inside]
-    return found
+    most = np.sqrt(max(0, 2 - 2 * least))
+
+    def reach(batches: Iterator) -> Iterator[dict]:
+        for batch in batches:
+            near = np.array(batch.column("x").to_pylist()) @ middle.T
+            own = near.argmax(1)
+            apart = np.sqrt(np.maximum(0, 2 - 2 * middle[own] @ middle.T))
+            row, other = np.nonzero(near.max(1)[:, None] - near <= most * apart + 1e-6)
+            pairs = np.unique(own[row] * len(middle) + other)
+            yield {"a": pairs // len(middle), "b": pairs % len(middle)}
+
+    pairs = map_rows(nodes, ["x"], reach, "a long, b long", 1024).distinct()
+    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+            .where("a = b or count = 2").select("a", "b"))
+
+
+def _blocks(nodes: DataFrame, middle: np.ndarray) -> DataFrame:
+    """The vectors of each cluster in one row, or in several rows (parts) if there are many."""
+    def deal(batches: Iterator) -> Iterator[dict]:
+        for batch in batches:
+            near = np.array(batch.column("x").to_pylist()) @ middle.T
+            yield {**{c: batch.column(c) for c in ("node", "copies", "x")}, "cluster": near.argmax(1)}
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cluster": group["cluster"][:1], "part": group["part"][:1],
+                             **{c: [np.stack(group[c]).tobytes()] for c in ("node", "copies", "x")}})
 
+    dealt = stored(map_rows(nodes, ["node", "copies", "x"], deal,
+                            "node long, copies long, x array<double>, cluster long", 1024), "clusters")
+    parts = dealt.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    return stored(dealt.join(F.broadcast(parts), "cluster")
+                  .withColumn("part", F.expr("pmod(xxhash64(node), parts)")).drop("parts")
+                  .groupBy("cluster", "part")
+                  .applyInPandas(pack, "cluster long, part long, node binary, copies binary, x binary"), "blocks")
 
-def _shard_graph(group: pd.DataFrame) -> pd.DataFrame:
-    x, node = np.stack(group["x"]), group["node"].to_numpy()
-    return pd.DataFrame({"node": node, "near": [node[k] for k in pruned_graph(x)]})
-
-
-def _shard_search(least: float, beam: int):
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", ignore_index=True)
-        x, node = np.stack(group["x"]), group["node"].to_numpy()
-        shard, shards, copies = group["shard"][0], np.stack(group["shards"]), group["copies"].to_numpy()
-        near = [set() for _ in node]
-        for k, some in enumerate(group["near"]):
-            at = np.minimum(np.searchsorted(node, some), len(node) - 1)
-            for other in at[node[at] == some].tolist():
-                near[k].add(other)
-                if len(near[other]) < 2 * DEGREE:
-                    near[other].add(k)
-        graph = np.repeat(np.arange(len(node))[:, None], max(1, *map(len, near)), 1)
-        for k, some in enumerate(near):
-            graph[k, :len(some)] = sorted(some)
-        root, links = np.arange(len(node)), np.zeros(len(node), np.int64)
-        for k, some in enumerate(range_search(x, graph, least, beam)):
-            # A pair that meets in several shards counts in the first of them.
-            common = np.where((shards[some][:, :, None] == shards[k]).any(2), shards[some], 1 << 60).min(1)
-            links[k] = copies[some[common == shard]].sum()
-            if len(some):
-                root[k] = min(k, some[0])
-        return pd.DataFrame({"node": node, "root": node[root], "links": links})
-
-    return search
+
+def _links(blocks: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Rows (node, root, links) of linked vectors: how many others a block holds, and one of their group."""
+    def compare(batches: Iterator) -> Iterator[dict]:
+        for batch in batches:
+            for one in batch.to_pylist():
+                s, t = (np.frombuffer(one[k], np.int64) for k in ("s_node", "t_node"))
+                x, y = (np.frombuffer(one[k]).reshape(len(n), -1) for k, n in (("s_x", s), ("t_x", t)))
+                linked = np.concatenate([x[k:k + 512] @ y.T >= least for k in range(0, len(x), 512)])
+                row, column = groups(linked)
+                if one["same"]:  # only now, as the diagonal ties a vector's row to its column
+                    np.fill_diagonal(linked, False)
+                sides = [(s, row, linked, one["t_copies"])]
+                if not one["same"]:
+                    sides.append((t, column, linked.T, one["s_copies"]))
+                for node, group, links, copies in sides:
+                    some = np.flatnonzero(links.any(1))
+                    yield {"node": node[some], "root": s[group[some]],
+                           "links": [np.frombuffer(copies, np.int64)[links[k]].sum() for k in some]}
+
+    side = lambda name, cluster: blocks.select(F.col("cluster").alias(cluster), F.col("part").alias(f"{name}_part"),
+                                               *[F.col(c).alias(f"{name}_{c}") for c in ("node", "copies", "x")])
+    both = (pairs.join(side("s", "a"), "a").join(side("t", "b"), "b").where("a < b or s_part <= t_part")
+            .withColumn("same", F.expr("a = b and s_part = t_part")))
+    return map_rows(both, ["same", *[f"{s}_{c}" for s in "st" for c in ("node", "copies", "x")]], compare,
+                    "node long, root long, links long", 1)
 
 
 def _nodes(vectors: DataFrame, key: str, column: str) -> tuple[DataFrame, DataFrame]:
@@ -153,25 +136,6 @@ def _nodes(vectors: DataFrame, key: str, column: str) -> tuple[DataFrame, DataFr
     return rows, unit.select("raw", "node", "copies", "x")
 
 
-def _audit(nodes: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of a sample's true links that were found; the sample is of ``AUDIT_ROWS`` vectors."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDIT_ROWS).select("node", "x").collect()
-    ids, x = np.array([r[0] for r in sample]), np.array([r[1] for r in sample])
-
-    def count(batches: Iterator) -> Iterator[dict]:
-        for batch in batches:
-            rows = np.array(batch.column("x").to_pylist())
-            copies = np.array(batch.column("copies").to_pylist())
-            near = (rows @ x.T >= least) & (np.array(batch.column("node"))[:, None] != ids)
-            yield {"node": ids, "n": copies @ near}
-
-    true = map_rows(nodes, ["node", "copies", "x"], count, "node long, n long", 4096).groupBy("node").agg(
-        F.sum("n").alias("n"))
-    total, found = true.join(links, "node", "left").agg(
-        F.sum("n"), F.sum(F.least("n", F.coalesce("links", F.lit(0))))).first()
-    return found / total if total else 1.0
-
-
 def link_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding", least: float = 0.95
                  ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept (it is its component's smallest).
@@ -189,30 +153,9 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embeddi
     links = nodes.select("node", F.lit(0).cast("long").alias("links"))
     roots = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     if n > 1:
-        middle = centres(sample, min(len(sample), -(-n // SHARD_ROWS)))
-        overlap = min(OVERLAP, len(middle))
-
-        def deal(batches: Iterator) -> Iterator[dict]:
-            for batch in batches:
-                near = np.array(batch.column("x").to_pylist()) @ middle.T
-                yield {"node": batch.column("node"), "copies": batch.column("copies"),
-                       "x": batch.column("x"), "shards": np.argsort(-near, 1)[:, :overlap].tolist()}
-
-        dealt = map_rows(nodes, ["node", "copies", "x"], deal,
-                         "node long, copies long, x array<double>, shards array<long>", 4096)
-        dealt = stored(dealt.withColumn("shard", F.explode("shards")), "shards")
-        near = stored(dealt.select("shard", "node", "x").groupBy("shard")
-                      .applyInPandas(_shard_graph, "node long, near array<long>")
-                      .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")),
-                      "neighbours")
-        beam = BEAM
-        while True:
-            found = stored(dealt.join(near, "node").groupBy("shard").applyInPandas(
-                _shard_search(least, beam), "node long, root long, links long"), "links")
-            links = found.groupBy("node").agg(F.sum("links").alias("links"))
-            if beam >= 4 * BEAM or _audit(nodes, links, least) >= LEAST_RECALL:
-                break
-            beam *= 2  # a wider search finds more of what the audit missed
+        middle = centres(sample, min(len(sample), -(-n // CLUSTER_ROWS)))
+        found = stored(_links(_blocks(nodes, middle), _bordering(nodes, middle, least), least), "links")
+        links = links.union(found.select("node", "links")).groupBy("node").agg(F.sum("links").alias("links"))
         roots = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     parts = connected_components(roots)
     known = (nodes.join(links, "node").join(parts, "node", "left")

@@ -29,6 +29,26 @@ def test_links_reach_the_audited_recall_and_no_false_one(spark):
         assert (found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True)
 
 
+def test_links_of_a_group_split_over_many_clusters_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CLUSTER_ROWS", 40)
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", 30)
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=16) + rng.normal(scale=0.2, size=(400, 16))
+    angle = rng.permutation(20) * 0.3  # a chain: each links with the next one only
+    chain = np.stack([np.cos(angle), np.sin(angle)] + [0 * angle] * 14, 1)
+    x = np.concatenate([group, chain, rng.normal(size=(400, 16))])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    first = np.arange(len(x))
+    for _ in x:
+        first = np.where(linked, first, len(x)).min(1)
+    rows = [(k, v.tolist()) for k, v in enumerate(x)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        k: (linked[k].sum() - 1, first[k]) for k in range(len(x))}
+    assert linked[:400].sum() > 50_000
+
+
 def test_top_products_equal_brute_force(spark):
     rows, x = _rows()
     found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products.top_products(
