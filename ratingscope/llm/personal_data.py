@@ -1,9 +1,10 @@
-"""Find personal data, and the terms near it that would still give it away.
+"""Find personal data, and the terms in the same texts that would still give it away.
 
 Emails, IP addresses, card and phone numbers are found by their form.  Each distinct value is a
-protected entity.  Corpus statistics then tell how much a nearby term says about it: the pointwise
-mutual information of term and entity, as a share of the entity's own information content.  A term
-that says more than the disclosure threshold is generalised (numbers) or removed (other words).
+protected entity.  Corpus statistics then tell how much a term of the same text says about it: the
+pointwise mutual information of term and entity, as a share of the entity's own information content.  A
+term that says more than the disclosure threshold is generalised (numbers) or removed (other words)
+wherever it stands in a text that holds the entity.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import bitmap, blank_words, map_rows, marked, stored, texts_of
+from ratingscope.llm.common import bitmap, blank_words, lower_ascii, map_rows, marked, mix, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-#: Words looked at on each side of an entity.
+#: Words on each side of an entity or a term that make its context.
 WINDOW = 4
 #: Share of an entity's information that a term may disclose, and the distinct contexts to judge from.
 DISCLOSURE, CONTEXTS = 0.8, 3
@@ -33,7 +34,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"\S+")
+_WORD = re.compile(r"[^\x20\t-\r]+")
 
 
 def _luhn(digits: str) -> bool:
@@ -71,37 +72,95 @@ def _hash(data: str | bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
-def _terms_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Words around each entity that are not themselves part of one."""
-    found = []
-    taken = lambda a, b: any(s < b and a < e for s, _, e in spans)
+def _entities(text: str, spans: list[tuple[int, int, int]], most: int) -> list[dict]:
+    """Each entity with the words around it, at its first ``most`` places in the text."""
+    found, places = [], Counter()
     for start, _, end in spans:
-        before = [m.span() for m in _WORD.finditer(text, max(0, start - 64 * WINDOW), start)][-WINDOW:]
-        after = [m.span() for m, _ in zip(_WORD.finditer(text, end, end + 64 * WINDOW), range(WINDOW))]
-        near = [(a, b) for a, b in before + after if not taken(a, b)]
-        context = _hash(" ".join(text[a:b] for a, b in near))
         entity = _hash(text[start:end].lower())
-        for a, b in near:
-            term = b"".join(blank_words(text[a:b]))
-            found.append({"entity": entity, "term": _hash(term), "context": context, "start": a, "end": b})
+        if places[entity] < most:
+            before = _WORD.findall(text, max(0, start - 64 * WINDOW), start)[-WINDOW:]
+            after = [m.group() for m, _ in zip(_WORD.finditer(text, end, end + 64 * WINDOW), range(WINDOW))]
+            found.append({"entity": entity, "place": places[entity], "context": _hash(" ".join(before + after))})
+            places[entity] += 1
     return found
 
 
-_NEAR = "array<struct<entity: long, term: long, context: long, start: int, end: int>>"
-
-
-def _detect(docs: DataFrame) -> DataFrame:
-    """The form-based findings of each text, and the terms near them."""
+def _terms(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and (start, end) of all words that are not part of an entity."""
+    found, spans, at, last = [], find_personal_data(text), 0, 0
+    for m in _WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            last = max(last, spans[at][2])
+            at += 1
+        if last <= m.start():
+            found.append(m.span())
+    terms = np.fromiter((_hash(lower_ascii(text[a:b])) for a, b in found), np.int64, len(found))
+    return terms, np.array(found, np.int64).reshape(-1, 2)
+
+
+def _places(terms: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct term at its first ``most`` places: the term, the place's number, the words around it."""
+    padded = np.pad(terms.view(np.uint64), WINDOW)
+    around = np.zeros(len(terms), np.uint64)
+    for k in range(2 * WINDOW + 1):
+        if k != WINDOW:
+            around = mix(around ^ padded[k:k + len(terms)]) + np.uint64(k)
+    order = np.argsort(terms, kind="stable")
+    ordered = terms[order]
+    place = np.arange(len(terms)) - np.searchsorted(ordered, ordered)
+    keep = place < most
+    return ordered[keep], place[keep], around[order][keep].view(np.int64)
+
+
+def _detect(docs: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
+    """The form-based findings of each text, and the entities they are."""
     def detect(batches: Iterator) -> Iterator[dict]:
         for batch in batches:
             texts = texts_of(batch)
             spans = [find_personal_data(x) for x in texts]
             yield {"doc_id": batch.column("doc_id"), "text_key": [_hash(x) for x in texts],
                    "spans": [[{"start": a, "kind": k, "end": b} for a, k, b in x] for x in spans],
-                   "near": [_terms_near(x, y) for x, y in zip(texts, spans)]}
+                   "entities": [_entities(x, y, contexts) for x, y in zip(texts, spans)]}
 
     return map_rows(docs, ["doc_id", "text"], detect, "doc_id long, text_key long, "
-                    f"spans array<struct<start: int, kind: int, end: int>>, near {_NEAR}")
+                    "spans array<struct<start: int, kind: int, end: int>>, "
+                    "entities array<struct<entity: long, place: int, context: long>>")
+
+
+def _words_of(docs: DataFrame, texts: np.ndarray, contexts: int) -> DataFrame:
+    """The terms of all texts that the bitmap ``texts`` marks, each at its first places."""
+    def words(batches: Iterator) -> Iterator[dict]:
+        for batch in batches:
+            some = texts_of(batch)
+            keys = np.fromiter(map(_hash, some), np.int64, len(some))
+            for k in np.flatnonzero(marked(texts, keys)):
+                term, place, around = _places(_terms(some[k])[0], contexts)
+                yield {"text_key": np.full(len(term), keys[k]), "term": term, "place": place, "around": around}
+
+    return map_rows(docs, ["text"], words, "text_key long, term long, place int, around long").distinct()
+
+
+def _spans_of(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """All places (start and end) of each text's disclosing terms, given as (text_key, found)."""
+    texts = bitmap(telling, "text_key")
+
+    def thin(batches: Iterator) -> Iterator[dict]:
+        for batch in batches:
+            keys = np.fromiter(map(_hash, texts_of(batch)), np.int64, len(batch))
+            keep = np.flatnonzero(marked(texts, keys))
+            yield {"text_key": keys[keep], "text": batch.column("text").take(keep)}
+
+    def find(batches: Iterator) -> Iterator[dict]:
+        for batch in batches:
+            spans = []
+            for text, wanted in zip(texts_of(batch), batch.column("found").to_pylist()):
+                terms, places = _terms(text)
+                spans.append([{"start": a, "end": b} for a, b in places[np.isin(terms, wanted)].tolist()])
+            yield {"text_key": batch.column("text_key"), "terms": spans}
+
+    some = map_rows(docs, ["text"], thin, "text_key long, text string").dropDuplicates(["text_key"])
+    return map_rows(some.join(telling, "text_key"), ["text_key", "text", "found"], find,
+                    "text_key long, terms array<struct<start: int, end: int>>")
 
 
 def _term_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -123,28 +182,35 @@ def _term_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE,
                      contexts: int = CONTEXTS) -> DataFrame:
-    """Spans of terms that disclose an entity beside them: text_key, terms (start and end).
+    """Spans of terms that disclose an entity of their text: text_key, terms (start and end).
 
     PMI(term, entity) / IC(entity) is 1 for a term that only occurs with the entity, and 0 for one that
     is spread evenly.  Pairs seen in fewer than ``contexts`` different contexts are not judged: copies of
-    a text repeat their contexts and prove nothing.
+    a text repeat their contexts and prove nothing, and any rare word would seem to disclose an entity
+    that it met once.
     """
-    near = found.where(F.size("near") > 0).select("text_key", F.explode("near").alias("x")).select("text_key", "x.*")
-    texts = found.groupBy("text_key").agg(F.count("*").alias("copies"))
     total = found.count()
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts")).where(
-        F.col("contexts") >= contexts)
-    pairs = stored(pairs.select("entity", "term"), "pairs")
-    by_text = near.join(pairs, ["entity", "term"], "left_semi").select("entity", "term", "text_key").distinct()
-    together = by_text.join(texts, "text_key").groupBy("entity", "term").agg(F.sum("copies").alias("n_both"))
-    entities = (near.select("entity", "text_key").distinct().join(texts, "text_key").groupBy("entity")
-                .agg(F.sum("copies").alias("n_entity")))
-    counts = _term_counts(docs, bitmap(pairs, "term"))
+    held = (found.where(F.size("entities") > 0).groupBy("text_key")
+            .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"))
+            .select("text_key", "copies", F.inline("entities")))
+    entities = held.groupBy("entity").agg(F.sum(F.when(F.col("place") == 0, F.col("copies"))).alias("n_entity"),
+                                          F.count("*").alias("places")).where(F.col("places") >= contexts)
+    held = stored(held.join(entities.drop("places"), "entity"), "entities")
+    words = stored(_words_of(docs, bitmap(held, "text_key"), contexts), "words")
+    often = stored(words.groupBy("term").count().where(F.col("count") >= contexts).select("term"), "terms")
+    counts = _term_counts(docs, bitmap(often, "term")).join(often, "term", "left_semi")
+    # A term that is too common to disclose an entity, even if it stood in all its texts, meets none.
+    information = disclosure * F.log(F.lit(total) / F.col("n_entity"))
+    pairs = stored(words.join(counts, "term").join(held, ["text_key", "place"])
+                   .where(F.log(F.lit(total) / F.col("n_term")) >= information - 1e-9), "pairs")
     shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    telling = (together.join(entities, "entity").join(counts, "term")
-               .where(shared >= disclosure * F.log(F.lit(total) / F.col("n_entity"))).select("entity", "term"))
-    return near.join(telling, ["entity", "term"], "left_semi").groupBy("text_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("terms"))
+    telling = (pairs.groupBy("entity", "term", "n_entity", "n_term")
+               .agg(F.sum(F.when(F.col("place") == 0, F.col("copies"))).alias("n_both"),
+                    F.count_distinct("context", "around").alias("contexts"))
+               .where((F.col("contexts") >= contexts) & (shared >= information)).select("entity", "term"))
+    by_text = pairs.where("place = 0").join(telling, ["entity", "term"], "left_semi").groupBy("text_key").agg(
+        F.collect_set("term").alias("found"))
+    return _spans_of(docs, stored(by_text, "telling"))
 
 
 def scan_personal_data(docs: DataFrame) -> DataFrame:
