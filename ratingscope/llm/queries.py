@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import (byte_bpe, language_model, license_scan, packing, personal_data, quality,
+from ratingscope.llm import (byte_bpe, fertility, language_model, license_scan, packing, personal_data, quality,
                              shingle_join, token_files, top_products, vector_links)
 from ratingscope.llm.common import crc_bucket, table
 from ratingscope.session import scratch_path
@@ -85,3 +85,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
     return language_model.score_texts(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fertility_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality rules on all documents, by their words and by the tokens two vocabularies make of them."""
+    return fertility.judge_texts(table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                                 tokenizer_file("byte_bpe_50k.tiktoken"))
