@@ -35,6 +35,8 @@ LEAST_SHARE, SHORT_TEXT_SHARE = 0.05, 0.8
 LEAST_BYTES = 0.05
 #: Groups of fewer texts tell too little about what is ordinary; their texts stay.
 LEAST_TEXTS = 30
+#: Groups whose figures are sent to every executor; more are joined by a shuffle.
+SENT_GROUPS = 50_000
 #: Split rule of the byte-level vocabulary; it matters only inside a word here.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -197,7 +199,9 @@ def judge_texts(docs: DataFrame, pieces_file: str, ranks_file: str) -> DataFrame
     measured = stored(measure_texts(docs, pieces_file, ranks_file).withColumn("length_class", lengths)
                       .withColumn("language", F.coalesce("lang", F.lit(""))), "fertility")
     group = ["language", "script", "length_class"]
-    judged = measured.join(ordinary_figures(measured, group), group, "left")
+    usual = stored(ordinary_figures(measured, group), "ordinary-figures")
+    # Most texts may share one language and length, so the shuffle is avoided where the size allows it.
+    judged = measured.join(F.broadcast(usual) if usual.count() <= SENT_GROUPS else usual, group, "left")
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     outside = F.array_compact(F.array(*(F.when(_departs(x), F.lit(x)) for x in MEASURES)))
