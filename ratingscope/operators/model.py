@@ -2,16 +2,17 @@
 
 The model is MLlib's blocked alternating least squares (Zhou et al., 2008): users and items are
 hash-partitioned into blocks and each iteration shuffles factor blocks, never a users x items
-matrix.  Top-k scoring uses MLlib's blocked ``recommendForUserSubset``, which keeps a bounded
-queue per user.  Ties go to the smaller item, also at the last place.
+matrix.  Top-k scoring is exact (:mod:`ratingscope.operators.scoring`); ties go to the smaller item, also at
+the last place.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.operators.scoring import best_items
 from ratingscope.session import checkpoint_root
 
 # Model settings of the recommender: factor rank, iterations, regularisation and seed.
@@ -63,33 +64,23 @@ def flatten_recs(recs: DataFrame, user_col: str = "user",
         F.col(f"_rec.{score_field}").cast("float").alias("score"))
 
 
-def sort_recommendations(recs: DataFrame) -> DataFrame:
-    """Re-order each user's MLlib array by score descending, then item (row-local, no shuffle)."""
-    keyed = F.transform("recommendations",
-                        lambda r: F.struct((-r["rating"]).alias("neg"), r["item"].alias("item"),
-                                           r["rating"].alias("score")))
-    return recs.select("user", F.sort_array(keyed).alias("recommendations"))
+def user_vectors(model: ALSModel) -> DataFrame:
+    """The learned factors of each user, as ``user, features``."""
+    return model.userFactors.select(F.col("id").alias("user"), "features")
+
+
+def item_vectors(model: ALSModel) -> DataFrame:
+    """The learned factors of each item, as ``item, features``."""
+    return model.itemFactors.select(F.col("id").alias("item"), "features")
 
 
 def top_k_for_users(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
     """The ``k`` best-scoring training items for each given user the model knows.
 
-    Users unknown to the model get no rows.  ``users`` needs a ``user`` column; duplicates are
-    removed first.
+    Users unknown to the model get no rows.  ``users`` needs a ``user`` column and may repeat.
     """
     subset = users.select(F.col("user").cast("int").alias("user")).distinct()
-    recs = flatten_recs(sort_recommendations(model.recommendForUserSubset(subset, k)))
-    # Items with equal factors tie exactly, and MLlib keeps any of them at the last place.  So each
-    # stands for its whole group, and the k smallest items of a group are all that can be needed.
-    same = Window.partitionBy("features")
-    items = model.itemFactors.select("id", F.min("id").over(same).alias("peers"),
-                                     F.row_number().over(same.orderBy("id")).alias("place"))
-    groups = (recs.join(items.select(F.col("id").alias("item"), "peers"), "item")
-              .select("user", "peers", "score").dropDuplicates(["user", "peers"]))
-    best = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    return (groups.join(items.where(F.col("place") <= k).select("peers", F.col("id").alias("item")), "peers")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("user", "rank", "item", "score"))
+    return best_items(user_vectors(model).join(subset, "user", "left_semi"), item_vectors(model), k)
 
 
 def recommend_candidates(model: ALSModel, new_users: DataFrame, pool: int = 400) -> DataFrame:
