@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 
 from ratingscope.operators.evaluation import (
@@ -35,10 +36,14 @@ def popularity_scores(train: DataFrame, test: DataFrame, n: int = 100) -> DataFr
     return join_test_popular(test, most_popular(item_popularity(train), n))
 
 
+def judge_fitted(model: ALSModel, test: DataFrame, k: int = 100) -> DataFrame:
+    """Judged held-out rows among each known test user's ``k`` best items of a fitted model."""
+    return judge_model(join_test_recs(test, top_k_for_users(model, test, k)))
+
+
 def model_scores(train: DataFrame, test: DataFrame, k: int = 100, **als_options) -> DataFrame:
-    """Judged held-out rows among each known test user's ``k`` best model items."""
-    recs = top_k_for_users(fit_als(train, **als_options), test, k)
-    return judge_model(join_test_recs(test, recs))
+    """:func:`judge_fitted` of a model fitted on ``train``."""
+    return judge_fitted(fit_als(train, **als_options), test, k)
 
 
 def evaluate_model_vs_popularity(ratings: DataFrame, k: int = 100, n_popular: int = 100,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.links import DEFAULT_SEARCH_BASE
+from ratingscope.operators import backtest as bt
 from ratingscope.operators import catalog as cat
 from ratingscope.operators import evaluation as ev
 from ratingscope.operators import intake as ik
@@ -18,9 +19,11 @@ from ratingscope.operators import metadata as md
 from ratingscope.operators import model as ml
 from ratingscope.operators import popularity as pop
 from ratingscope.operators import ratings as rt
+from ratingscope.operators import similarity as sim
 from ratingscope.operators import serving as sv
 from ratingscope.operators import split as sp
 from ratingscope.plans import evaluate as evaluate_plan
+from ratingscope.plans import kept_model as kept
 from ratingscope.plans import recommend as recommend_plan
 from ratingscope.session import scratch_path
 from ratingscope.sources import dumps
@@ -371,6 +374,43 @@ def model_score_distributions(spark: SparkSession, tables: str) -> DataFrame:
     return hist.unionByName(dens)
 
 
+def recommend_known_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten unseen, detailed titles for every user of the training side, from a model that is kept.
+
+    The same kept model is evaluated against popularity; suggestions and summary are stored."""
+    train, test = sides(spark, tables)
+    model = kept.keep_model(train, scratch_path(spark, "rating-model"))
+    dest = scratch_path(spark, "known-users")
+    kept.suggest_known_users(model, clean(spark, tables), catalog(spark, tables),
+                             read_title_details(spark, tables)).write.parquet(f"{dest}/suggestions")
+    scores = ev.user_good_rate(evaluate_plan.judge_fitted(model, test),
+                               evaluate_plan.popularity_scores(train, test))
+    ev.strategy_summary(scores).write.parquet(f"{dest}/summary")
+    return spark.read.parquet(f"{dest}/suggestions")
+
+
+def tune_rating_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation error of models of different rank and regularisation; the best one is stored."""
+    train = train_side(spark, tables)
+    tuning = kept.tune_model(train)
+    kept.keep_best_model(train, tuning, scratch_path(spark, "tuned-model"))
+    return tuning
+
+
+def similar_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per selectable title, the ten others most often liked by the same users."""
+    return sim.similar_titles(clean(spark, tables), catalog(spark, tables))
+
+
+def backtest_popularity_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each month's 100 most-rated items so far would have pleased that month's users.
+
+    The dumps' ratings are first stored by month; the replay reads that table."""
+    dest = scratch_path(spark, "dump-ratings")
+    store_ratings(dumps.rating_rows_of(dumps.classify_lines(read_table(spark, tables, "dump_lines"))), dest)
+    return bt.backtest_popularity(read_rating_table(spark, dest))
+
+
 # Streams ----------------------------------------------------------------------------------------
 
 def stream_submission_intake(spark: SparkSession, tables: str) -> DataFrame:

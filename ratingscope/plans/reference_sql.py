@@ -315,6 +315,40 @@ SELECT t.term, t.n_searches, count(l.label) AS n_labels
 FROM terms t LEFT JOIN labels l ON t.len >= 2 AND contains(lower(l.label), t.term)
 GROUP BY t.term, t.n_searches"""
 
+SIMILAR_TITLES_SQL = f"""WITH {CLEAN}, {CATALOG},
+likes AS (SELECT DISTINCT "user", item FROM clean WHERE rating > 2 AND item IN (SELECT item FROM catalog)),
+totals AS (SELECT item, count(*) AS n FROM likes GROUP BY item),
+pairs AS (
+  SELECT a.item, b.item AS other_item, count(*) AS n_both
+  FROM likes a JOIN likes b ON a."user" = b."user" AND a.item <> b.item GROUP BY a.item, b.item),
+ranked AS (
+  SELECT p.item, other_item, n_both, n_both / (x.n + y.n - n_both) AS similarity,
+         row_number() OVER (PARTITION BY p.item ORDER BY n_both / (x.n + y.n - n_both) DESC, other_item) AS rank
+  FROM pairs p JOIN totals x ON x.item = p.item JOIN totals y ON y.item = p.other_item)
+SELECT r.item, CAST(rank AS INTEGER) AS rank, other_item, c.label AS other_label, n_both, similarity
+FROM ranked r JOIN catalog c ON c.item = r.other_item WHERE rank <= 10"""
+
+BACKTEST_POPULARITY_MONTHLY_SQL = f"""WITH {DUMP_KINDS},
+r AS (
+  SELECT CAST(split_part(text, ',', 1) AS INTEGER) AS "user", item,
+         CAST(split_part(text, ',', 2) AS FLOAT) AS rating, date, CAST(date_trunc('month', date) AS DATE) AS month
+  FROM k WHERE kind = 'rating'),
+months AS (SELECT DISTINCT month FROM r WHERE month > (SELECT min(month) FROM r)),
+listed AS (
+  SELECT month, item FROM (
+    SELECT m.month, r.item, row_number() OVER (PARTITION BY m.month ORDER BY count(*) DESC, r.item) AS place
+    FROM months m JOIN r ON r.date < m.month GROUP BY m.month, r.item)
+  WHERE place <= 100),
+users AS (
+  SELECT r.month, r."user", count(*) AS n, count(l.item) AS matched,
+         count(l.item) FILTER (WHERE r.rating > 2) AS good
+  FROM r JOIN months m ON m.month = r.month LEFT JOIN listed l ON l.month = r.month AND l.item = r.item
+  GROUP BY r.month, r."user")
+SELECT month, CAST(sum(n) AS BIGINT) AS n_ratings, count(*) AS n_users, CAST(sum(matched) AS BIGINT) AS n_matched,
+       count(*) FILTER (WHERE matched > 0) AS n_scored_users,
+       avg(100.0 * good / matched) FILTER (WHERE matched > 0) AS mean_pct
+FROM users GROUP BY month"""
+
 # Job name -> reference SQL, for the jobs whose result SQL can state.
 BY_JOB = {
     "load_rating_table": LOAD_RATING_TABLE_SQL,
@@ -355,4 +389,6 @@ BY_JOB = {
     "item_rating_stats": ITEM_RATING_STATS_SQL,
     "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,
     "search_term_hits": SEARCH_TERM_HITS_SQL,
+    "similar_titles": SIMILAR_TITLES_SQL,
+    "backtest_popularity_monthly": BACKTEST_POPULARITY_MONTHLY_SQL,
 }
