@@ -19,11 +19,16 @@ def parse_star_value(text: Column | str) -> Column:
     """Posted rating text as a double rounded half-even to one decimal; null if not a number.
 
     Surrounding white space is removed.  The number is rounded as a decimal, so ``4.35`` gives 4.4
-    and ``4.25`` gives 4.2, exactly as written rather than as its nearest binary double.
+    and ``4.25`` gives 4.2, exactly as written rather than as its nearest binary double, however many
+    digits it has.
     """
     t = F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
-    dec = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(_NUMBER), F.bround(dec, 1).cast("double"))
+    # Digits after the second decimal only matter by being all zeros or not.
+    short = F.regexp_replace(t, r"(\.[0-9]{2})[0-9]*[1-9][0-9]*\z", "$11")
+    short = F.regexp_replace(short, r"(\.[0-9]{2})0+\z", "$1")
+    exact = F.bround(short.try_cast("decimal(38,3)"), 1).cast("double")
+    # A number too long for a decimal has no decimal place left as a double.
+    return F.when(t.rlike(_NUMBER), F.coalesce(exact, t.try_cast("double")))
 
 
 def truncate_stars(value: Column | str) -> Column:

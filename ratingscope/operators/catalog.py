@@ -94,6 +94,11 @@ def uncached_labels(selectable: DataFrame, details: DataFrame, ratings: DataFram
                  F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings")))
 
 
+def folded(text: str) -> F.Column:
+    """Lower case in which a letter has one form wherever it stands: a final sigma is a sigma."""
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
                   gram: int = 3) -> DataFrame:
     """Selectable labels containing each typed term, ignoring case.
@@ -107,7 +112,7 @@ def search_titles(searches: DataFrame, listing: DataFrame, min_length: int = 2,
     """
     # The minimum length applies to the term as typed.
     typed = searches.where(F.char_length("term") >= min_length)
-    return (typed.select("search_id", F.lower("term").alias("_term"))
+    return (typed.select("search_id", folded("term").alias("_term"))
             .join(_term_matches(typed, listing, min_length, gram), "_term")
             .select("search_id", "label", "position"))
 
@@ -116,8 +121,8 @@ def _term_matches(typed: DataFrame, listing: DataFrame, min_length: int = 2,
                   gram: int = 3) -> DataFrame:
     """``_term, label, position``: the labels holding each distinct lower-cased term."""
     labels = listing.groupBy("label").agg(F.min("position").alias("position"))
-    labels = labels.withColumn("_low", F.lower("label"))
-    terms = typed.select(F.lower("term").alias("_term")).distinct()
+    labels = labels.withColumn("_low", folded("label"))
+    terms = typed.select(folded("term").alias("_term")).distinct()
     terms = terms.withColumn("_k", F.least(F.char_length("_term"), F.lit(gram)))
 
     def grams(df: DataFrame, text: str, k: F.Column) -> DataFrame:
@@ -151,7 +156,7 @@ def search_term_hits(searches: DataFrame, listing: DataFrame) -> DataFrame:
     labels it matches (0 for terms that match nothing, including those under two characters)."""
     typed = searches.where(F.char_length("term") >= 2)
     hits = _term_matches(typed, listing).groupBy("_term").agg(F.count(F.lit(1)).alias("_n"))
-    return (searches.groupBy(F.lower("term").alias("term"))
+    return (searches.groupBy(folded("term").alias("term"))
             .agg(F.count(F.lit(1)).alias("n_searches"))
             .join(hits, F.col("term") == F.col("_term"), "left")
             .select("term", "n_searches", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_labels")))

@@ -22,6 +22,7 @@ from ratingscope.operators import ratings as rt
 from ratingscope.operators import similarity as sim
 from ratingscope.operators import serving as sv
 from ratingscope.operators import split as sp
+from ratingscope.operators.bootstrap import model_gain
 from ratingscope.plans import evaluate as evaluate_plan
 from ratingscope.plans import kept_model as kept
 from ratingscope.plans import recommend as recommend_plan
@@ -29,7 +30,9 @@ from ratingscope.session import scratch_path
 from ratingscope.sources import dumps
 from ratingscope.sources.store import read_rating_table
 from ratingscope.sources.store import write_rating_table as store_ratings
-from ratingscope.sources.tables import read_table
+from ratingscope.sources.tables import read_table, table_path
+from ratingscope.streaming import intake as si
+from ratingscope.streaming import visitors as sv_stream
 
 DEFAULT_CUTOFF = "2005-06-30"
 
@@ -215,8 +218,10 @@ def intake_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """Training rows of new users from the submissions; the rejected submissions are reported
     (stored below the checkpoint folder) with their labels."""
     from ratingscope.plans.intake import intake
-    result = intake(read_table(spark, tables, "rating_forms"), selectable(spark, tables),
-                    clean(spark, tables), report_dest=scratch_path(spark, "rejected-submissions"))
+    # The rows and the report both look labels up; the titles are catalog-sized and found once.
+    report = scratch_path(spark, "rejected-submissions")
+    titles = selectable(spark, tables).checkpoint()
+    result = intake(read_table(spark, tables, "rating_forms"), titles, clean(spark, tables), report_dest=report)
     return result.rows
 
 
@@ -416,25 +421,63 @@ def backtest_popularity_monthly(spark: SparkSession, tables: str) -> DataFrame:
 def stream_submission_intake(spark: SparkSession, tables: str) -> DataFrame:
     """Read the submissions table as a stream, one file per micro-batch, keeping each session's
     current training rows; returns the state once everything available is processed."""
-    from ratingscope.sources.tables import table_path
-    from ratingscope.streaming import intake as si
-
     store = scratch_path(spark, "intake-state")
-    items_path = f"{store}/labels"
-    ik.label_items(selectable(spark, tables)).write.mode("overwrite").parquet(items_path)
-    first_user = clean(spark, tables).agg(F.max("user")).first()[0]
-    first_user = 1 if first_user is None else first_user + 1
-    # A glob naming just the table's file: a stream source lists a folder or a pattern.
-    pattern = table_path(tables, "rating_forms").replace("rating_forms.", "rating_form[s].")
-    forms = (spark.readStream.schema(si.FORMS_SCHEMA).option("maxFilesPerTrigger", "1")
-             .parquet(pattern))
-    query = si.start_submission_intake(spark, forms, spark.read.parquet(items_path), first_user,
-                                       store, scratch_path(spark, "intake-checkpoint"),
-                                       available_now=True)
+    query = si.start_submission_intake(spark, _forms_stream(spark, tables), _stored_labels(spark, tables, store),
+                                       _first_new_user(spark, tables), store,
+                                       scratch_path(spark, "intake-checkpoint"), available_now=True)
     query.awaitTermination()
     return si.current_intake(spark, store)
 
 
+def _stored_labels(spark: SparkSession, tables: str, store: str) -> DataFrame:
+    """The label-to-item map, stored once for all batches of a stream."""
+    ik.label_items(selectable(spark, tables)).write.parquet(f"{store}/labels")
+    return spark.read.parquet(f"{store}/labels")
+
+
+def _first_new_user(spark: SparkSession, tables: str) -> int:
+    return (clean(spark, tables).agg(F.max("user")).first()[0] or 0) + 1
+
+
+def _forms_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The submissions table as a stream, one file per micro-batch."""
+    # A glob naming just the table's file: a stream source lists a folder or a pattern.
+    pattern = table_path(tables, "rating_forms").replace("rating_forms.", "rating_form[s].")
+    return spark.readStream.schema(si.FORMS_SCHEMA).option("maxFilesPerTrigger", "1").parquet(pattern)
+
+
+def _serve_stream(spark: SparkSession, tables: str) -> tuple[str, DataFrame]:
+    """Serve all submissions from a kept model; returns the store and the model's item factors."""
+    model = kept.keep_model(train_side(spark, tables), scratch_path(spark, "rating-model"))
+    store = scratch_path(spark, "live-visitors")
+    servable = kept.servable_items(model, catalog(spark, tables), read_title_details(spark, tables)).checkpoint()
+    sv_stream.start_serving(
+        _forms_stream(spark, tables), store, scratch_path(spark, "live-checkpoint"), available_now=True,
+        labels=_stored_labels(spark, tables, store), first_user=_first_new_user(spark, tables),
+        known=ml.item_vectors(model), servable=servable).awaitTermination()
+    return store, ml.item_vectors(model)
+
+
+def serve_live_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten titles for every visitor with a rating of a known title, served while the ratings stream in."""
+    store, _ = _serve_stream(spark, tables)
+    return (sv_stream.current_suggestions(spark, store).join(catalog(spark, tables).select("item", "label"), "item")
+            .select("session", "rank", "item", "score", "label"))
+
+
+def explain_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each of a visitor's ratings adds to the score of each title suggested to them."""
+    store, known = _serve_stream(spark, tables)
+    labels = catalog(spark, tables).select(F.col("item").alias("rated_item"), F.col("label").alias("rated_label"))
+    return (sv_stream.explain_suggestions(spark, store, known).join(labels, "rated_item")
+            .select("session", "rank", "item", "score", "reason_rank", "rated_item", "rated_label", "rating", "share"))
+
+
+def model_gain_interval(spark: SparkSession, tables: str) -> DataFrame:
+    """The model's mean gain in good suggestions over popularity, with a 95 % confidence interval."""
+    return model_gain(_stored_scores(spark, tables))
+
+
 def rejected_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """Submissions that train nothing, with their label, rating text and the reason."""
     return ik.rejected_submissions(read_table(spark, tables, "rating_forms"),

@@ -16,7 +16,7 @@ from ratingscope.session import path_exists
 SUCCESS_MARKER = "_SUCCESS"
 
 # Column order of the flat ratings CSV file.
-CSV_SCHEMA = "user int, rating int, date timestamp, item int"
+CSV_SCHEMA = "user int, rating float, date timestamp, item int"
 
 
 # Columns of the stored ratings table, and those it may be partitioned by.
@@ -39,7 +39,9 @@ def write_rating_table(ratings: DataFrame, dest: str, partition_by_month: bool =
     writes the flat ``user,rating,date,item`` layout with a header line in every file.
     """
     if fmt == "csv":
-        out = ratings.select("user", F.col("rating").cast("int").alias("rating"),
+        # Whole stars are written as whole numbers.
+        stars = F.regexp_replace(F.col("rating").cast("string"), r"\.0\z", "")
+        out = ratings.select("user", stars.alias("rating"),
                              F.date_format("date", "yyyy-MM-dd").alias("date"), "item")
         writer = out.write.mode("overwrite").option("header", True)
         if partition_by_month:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("rating_rows", "dump_lines", "film_titles", "rating_forms", "title_details",
-          "provider_hits", "title_searches")
+          "provider_hits", "provider_answers", "title_searches")
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("rating_rows", "dump_lines", "film_titles", "rating_forms", "title_details",
-          "provider_hits", "title_searches")
+          "provider_hits", "provider_answers", "title_searches")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -102,3 +102,10 @@ def test_items_by_title_tells_remakes_apart(spark, odd):
     rows = jobs.items_by_title(spark, odd)
     assert rows.count() > 0 and rows.groupBy("title").agg({"n_items": "max", "*": "count"}).where(
         "`max(n_items)` != `count(1)`").count() == 0
+
+
+def test_search_ignores_the_form_of_a_final_sigma(spark):
+    listing = spark.createDataFrame([(1, 5, "ΟΣΑ - 1999"), (2, 6, "ΛΟΓΟΣ")], "position int, item int, label string")
+    terms = spark.createDataFrame([(k, x) for k, x in enumerate(["ΟΣ", "οσ", "ος", "λογοσ"])], "search_id bigint, term string")
+    got = {(r.search_id, r.label) for r in cat.search_titles(terms, listing).collect()}
+    assert got == {(k, x) for k in range(3) for x in ("ΟΣΑ - 1999", "ΛΟΓΟΣ")} | {(3, "ΛΟΓΟΣ")}

@@ -81,3 +81,10 @@ def test_judging_counts_predicted_dislikes_as_good(spark):
             (4.0, 2.5, True)]
     df = spark.createDataFrame(rows, "rating double, score double, want boolean")
     assert all(r[0] == r[1] for r in df.select(agrees("rating", "score"), "want").collect())
+
+
+def test_star_values_of_any_length(spark):
+    texts = {"4.2500000000000000001": 4.3, "4.25" + "0" * 40: 4.2, "4.3499999999999999999999": 4.3,
+             "1" + "0" * 24: 1e24, "-0.05000000000000000000001": -0.1, "0" * 50 + "3.5": 3.5}
+    df = spark.createDataFrame([(x,) for x in texts], "v string")
+    assert {r[0]: r[1] for r in df.select("v", parse_star_value("v")).collect()} == texts

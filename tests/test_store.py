@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ratingscope.operators.metadata import read_title_details
 from ratingscope.sources.details_csv import read_details_csv, write_details_csv
 from ratingscope.sources.store import read_rating_table, read_ratings_csv, write_rating_table
@@ -54,3 +56,12 @@ def test_reading_after_a_day_prunes_months(spark, workdir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "month#" in plan
     assert sorted((r.user, r.item) for r in df.collect()) == [(1, 30), (2, 40)]
+
+
+def test_csv_keeps_fractional_ratings(spark, workdir):
+    rows = fx.ratings(spark).limit(1).withColumn("rating", F.lit(4.5).cast("float")).unionByName(
+        fx.ratings(spark).where("item = 40"))
+    for k, by_month in enumerate((True, False)):
+        write_rating_table(rows, f"{workdir}/csv{k}", partition_by_month=by_month, fmt="csv")
+        assert sorted(r.rating for r in read_ratings_csv(spark, f"{workdir}/csv{k}").collect()) == [1.0, 4.5]
+        assert "1" in {r.rating for r in spark.read.option("header", True).csv(f"{workdir}/csv{k}").collect()}
