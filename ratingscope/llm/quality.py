@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import map_rows, texts_of
+from ratingscope.llm.common import map_rows, stored, texts_of
 
 #: Words share ``BUCKETS`` vectors by hash; each random vector has ``NONZERO`` entries of +1 or -1.
 BUCKETS, WIDTH, NONZERO, WINDOW = 1 << 14, 48, 2, 2
@@ -161,17 +161,31 @@ def fit(x: np.ndarray, y: np.ndarray, aside: np.ndarray) -> Network:
     return net
 
 
+def training_rows(labelled: DataFrame) -> DataFrame:
+    """The labelled rows of the smallest ``MAX_TRAINING_ROWS`` hashed keys.
+
+    Keys are chosen before any text is read, so only the chosen texts travel.
+    """
+    labelled = labelled.where("quality in (0, 1)").select("key", "text", "quality")
+    keys = labelled.select("key").distinct().withColumn("place", F.xxhash64("key"))
+    # Hashes are spread evenly, so a few more than needed lie below this one.
+    share = min(1.0, 1.2 * MAX_TRAINING_ROWS / max(1, keys.count()))
+    few = keys.where(F.col("place") <= min(2 ** 63 - 1, int((2 * share - 1) * 2 ** 63)))
+    chosen = stored(few.orderBy("place", "key").limit(MAX_TRAINING_ROWS).select("key"), "training-keys")
+    return labelled.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"])
+
+
 def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with ``score``, the probability of quality 1, from its ``text`` alone.
 
     ``labelled`` (key, text, quality) gives the rows to learn from: those of the smallest
-    ``MAX_TRAINING_ROWS`` hashed keys.  Rows without a label are not learned from.  A null text counts as empty
-    and is scored like other empty texts; without any label all scores are 0.5.  Other columns of
-    ``docs`` are kept as they are.
+    ``MAX_TRAINING_ROWS`` hashed keys, one for each key.  Rows without a key or a label are not learned from.  A
+    null text counts as empty and is scored like other empty texts; without any label all scores are 0.5.
+    Repeated rows of ``docs`` are scored each time, and an empty table gives none.  Other columns of ``docs``
+    are kept as they are; one named ``score`` is replaced.
     """
     vectors = word_vectors(docs)
-    sample = (labelled.where("quality in (0, 1)").select("key", "text", "quality")
-              .orderBy(F.xxhash64("key"), "key").limit(MAX_TRAINING_ROWS))
+    sample = training_rows(labelled)
 
     def features(batches: Iterator) -> Iterator[dict]:
         buckets = WordBuckets()
@@ -192,7 +206,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             found = net.probability(document_vectors(texts, buckets, vectors)) if rows else [0.5] * len(texts)
             yield {"row": batch.column("row"), "score": found}
 
-    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    fields = docs.schema.simpleString()
+    others = docs.drop("score")
+    kept = F.struct(*[F.col(f"`{c}`") for c in others.columns])
+    fields = others.schema.simpleString()
     return (map_rows(docs, [kept.alias("row"), "text"], score, f"row {fields}, score double")
             .select("row.*", "score"))
