@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratingscope.functions.links import DEFAULT_SEARCH_BASE
 from ratingscope.operators import backtest as bt
 from ratingscope.operators import catalog as cat
+from ratingscope.operators import comparison as cmp
 from ratingscope.operators import evaluation as ev
 from ratingscope.operators import intake as ik
 from ratingscope.operators import metadata as md
@@ -26,7 +27,7 @@ from ratingscope.operators.bootstrap import model_gain
 from ratingscope.plans import evaluate as evaluate_plan
 from ratingscope.plans import kept_model as kept
 from ratingscope.plans import recommend as recommend_plan
-from ratingscope.session import scratch_path
+from ratingscope.session import checkpoint_root, scratch_path
 from ratingscope.sources import dumps
 from ratingscope.sources.store import read_rating_table
 from ratingscope.sources.store import write_rating_table as store_ratings
@@ -35,6 +36,8 @@ from ratingscope.streaming import intake as si
 from ratingscope.streaming import visitors as sv_stream
 
 DEFAULT_CUTOFF = "2005-06-30"
+# The last day of the regular exports; a few ratings carry later dates.
+LAST_DAY = "2005-12-31"
 
 
 # Inputs shared by many jobs ---------------------------------------------------------------------
@@ -402,6 +405,34 @@ def tune_rating_model(spark: SparkSession, tables: str) -> DataFrame:
     return tuning
 
 
+def refresh_kept_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a model fitted on newer ratings too predicts the latest ones no worse, and is published.
+
+    The newer ratings are the held-out side, split by time once more up to the end of 2005, so that a few
+    stray later dates do not move the boundary."""
+    train, test = sides(spark, tables)
+    register = scratch_path(spark, "model-register")
+    path = scratch_path(spark, "rating-model")
+    kept.keep_model(train, path)
+    kept.publish_model(spark, register, path)
+    start, end = sp.resolve_bounds(test, end=LAST_DAY)
+    newer, judging = sp.train_test(test, start=start, end=end)
+    return kept.refresh_model(spark, register, scratch_path(spark, "rating-model"), train, newer, judging)
+
+
+def compare_recommenders(spark: SparkSession, tables: str) -> DataFrame:
+    """How well ten titles by the model, by popularity and by similarity meet what users like later."""
+    train, test = sides(spark, tables)
+    items = catalog(spark, tables).select("item").join(train.select("item").distinct(), "item", "left_semi")
+    checkpoint_root(spark)
+    relevant = cmp.relevant_items(train, test, items).checkpoint()
+    users = relevant.select("user").distinct()
+    lists = {"model": cmp.model_lists(ml.fit_als(train), users, items, train),
+             "popularity": cmp.popular_lists(users, items, train),
+             "similar": cmp.similar_lists(users, items, train)}
+    return cmp.list_quality({name: rows.checkpoint() for name, rows in lists.items()}, relevant)
+
+
 def similar_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Per selectable title, the ten others most often liked by the same users."""
     return sim.similar_titles(clean(spark, tables), catalog(spark, tables))
