@@ -3,7 +3,7 @@
 Vectors are sorted by descending length and cut into blocks.  A rotation by the singular vectors of
 the whole table puts most of a product into its first coordinates, so a partial sum plus the
 Cauchy-Schwarz bound of the rest rules out most candidates; only the others get their exact product.
-Blocks whose longest vector cannot reach a query's k-th score are skipped whole.
+Every pair of blocks is searched with the limits found in that pair alone.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def top_products(vectors: DataFrame, key: str, column: str, is_query, k: int = 5
     rows = rows.withColumn("x", F.concat("x", zeros))
     turn = rotation(rows)
     blocks = -(-n // BLOCK_ROWS)
-    # Sorted by length, so that later blocks hold short vectors and are skipped by their bound.
+    # Sorted by length, so that the vectors of a block have similar bounds.
     items = (rows.repartitionByRange(blocks, F.desc("norm"), "id")
              .withColumn("block", F.spark_partition_id()))
     asked = rows.where(is_query)
