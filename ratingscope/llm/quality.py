@@ -118,15 +118,20 @@ def document_vectors(texts: list[str], buckets: WordBuckets, vectors: np.ndarray
 
 @dataclass
 class Network:
-    """Two layers and a temperature, on features scaled to unit spread."""
+    """Two layers and a temperature, on features centred and scaled to unit spread."""
 
+    mean: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
     temperature: float = 1.0
 
+    def level(self, x: np.ndarray) -> np.ndarray:
+        """Features around 0; uncentred ones would saturate the first layer, which then learns nothing."""
+        return np.clip((x - self.mean) / self.scale, -10, 10)
+
     def logit(self, x: np.ndarray) -> np.ndarray:
         a, b, c, d = self.weights
-        return np.tanh((x / self.scale) @ a + b) @ c + d
+        return np.tanh(self.level(x) @ a + b) @ c + d
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.logit(x) / self.temperature, -50, 50)))
@@ -135,9 +140,9 @@ class Network:
 def fit(x: np.ndarray, y: np.ndarray, aside: np.ndarray) -> Network:
     """Train on the rows not kept ``aside`` by Adam; fit the temperature on those that are."""
     rng = np.random.default_rng(5)
-    net = Network(x.std(0) + 1e-3, [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)),
+    net = Network(x.mean(0), x.std(0) + 1e-4, [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)),
                                     np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)])
-    train, labels = x[~aside] / net.scale, y[~aside]
+    train, labels = net.level(x[~aside]), y[~aside]
     first, second = ([np.zeros_like(w) for w in net.weights] for _ in range(2))
     step = 0
     for _ in range(EPOCHS if len(train) else 0):
