@@ -27,10 +27,10 @@ WINDOW = 5
 #: Words kept with their tokens by one Python worker; the cache starts anew beyond that.
 CACHED_WORDS = 400_000
 #: A measure may depart from its group's median by this many times the distance of the nearer quartile.
-SPREADS = 4
+SPREADS = 5
 #: It may always depart by a share of the median, and by more in short texts, whose figures vary by chance: many
 #: near copies of one text bring the quartiles together.
-LEAST_SHARE, SHORT_TEXT_SHARE = 0.05, 0.8
+LEAST_SHARE, SHORT_TEXT_SHARE = 0.08, 0.8
 #: Single bytes are rare in most texts, so their share may rise by this much in any group.
 LEAST_BYTES = 0.05
 #: Groups of fewer texts tell too little about what is ordinary; their texts stay.
