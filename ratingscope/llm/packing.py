@@ -1,8 +1,8 @@
 """Pack token pieces into fixed-length training sequences: best fit, then swap-based search.
 
 Texts are encoded and only those longer than a sequence are cut.  Pieces are dealt at random to
-packs of about ``PACK_PIECES``; each pack is filled by best fit in descending order, and a local
-search then exchanges pieces between underfull sequences so that some run empty.  Each pack leaves
+packs of about ``PACK_PIECES``; each pack is filled by best fit, and a local search then exchanges
+pieces between underfull sequences so that some run empty.  Each pack leaves
 at most a few open sequences, whatever the size of the corpus.
 """
 
@@ -22,8 +22,6 @@ from ratingscope.llm.common import map_rows, stored, texts_of
 
 SEQUENCE_TOKENS = 2048
 PACK_PIECES = 20_000
-#: Passes of the local search over the underfull sequences of a pack.
-SEARCH_PASSES = 30
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int = SEQUENCE_TOKENS
@@ -52,12 +50,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int = SEQUENC
                     "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def best_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
-    """Indexes of the pieces of each bin: longest first, each into the fullest bin it fits."""
+def best_fit(lengths: np.ndarray, room: int, order: np.ndarray | None = None) -> list[list[int]]:
+    """Indexes of the pieces of each bin: longest first or in ``order``, each into the fullest bin it fits."""
     bins: list[list[int]] = []
     open_bins: list[list[int]] = [[] for _ in range(room + 1)]  # by free space
     free_sizes = 0  # a bit for each free space that some bin has
-    for k in np.argsort(-lengths, kind="stable").tolist():
+    for k in (np.argsort(-lengths, kind="stable") if order is None else order).tolist():
         need = int(lengths[k])
         fits = free_sizes >> need
         if fits:
@@ -74,60 +72,83 @@ def best_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(a: list[int], b: list[int], size: list[int], room: int) -> bool:
-    """Make the change between two bins that raises their squared fill most; False if none does.
+def _offers(own: list[int], size: np.ndarray) -> tuple[dict, dict]:
+    """One or two pieces of a bin for each total length that they can have."""
+    some: dict[int, list[int]] = defaultdict(list)
+    for x in own:
+        if len(some[int(size[x])]) < 2:
+            some[int(size[x])].append(x)
+    flat = [x for same in some.values() for x in same]
+    pairs = {int(size[x] + size[y]): (x, y) for i, x in enumerate(flat) for y in flat[i + 1:]}
+    return {n: (same[0],) for n, same in some.items()}, pairs
 
-    The changes are: move one piece from ``b`` to ``a``, or give ``a`` one or two pieces of ``b`` for
-    one of its own.  With a fixed total, squared fill rises when the fuller bin gets fuller.
+
+def improve(bins: list[list[int]], lengths: np.ndarray, room: int) -> list[list[int]]:
+    """Exchange pieces between underfull bins until no change raises the squared fill.
+
+    A bin moves one of its pieces to another bin, or gives one or two of them for one of the other's;
+    the change that raises the sum of squared fills most is made.  Every underfull bin gets its turn as the
+    giver, the emptiest first, and they go round again while anything changes.  Bins that run empty are dropped.
     """
-    fill_a, fill_b = sum(size[x] for x in a), sum(size[x] for x in b)
-    free, least = room - fill_a, max(0, fill_b - fill_a)
-    own = sorted({size[x]: x for x in a}.items())
-    offers = [(size[x], (x,)) for x in {size[y]: y for y in b}.values()]
-    pairs = {size[x] + size[y]: (x, y) for i, x in enumerate(b) for y in b[i + 1:]}
-    best, change = least, None
-    for gain, given in offers:
-        if best < gain <= free:
-            best, change = gain, (given, None)
-    for total, given in [*offers, *pairs.items()]:
-        for back, x in own:
-            if best < total - back <= free:
-                best, change = total - back, (given, x)
-    if change is None:
-        return False
-    given, back = change
-    for x in given:
-        b.remove(x)
-        a.append(x)
-    if back is not None:
-        a.remove(back)
-        b.append(back)
-    return True
-
-
-def improve(bins: list[list[int]], lengths: np.ndarray, room: int, passes: int = SEARCH_PASSES
-            ) -> list[list[int]]:
-    """Exchange pieces between underfull bins; bins that run empty are dropped."""
-    size = lengths.tolist()
-    fill = lambda one: sum(size[x] for x in one)
-    full = [x for x in bins if fill(x) == room]
-    under = sorted((x for x in bins if fill(x) < room), key=fill, reverse=True)
-    for _ in range(passes):
-        if sum(map(fill, under)) > room * (len(under) - 1):
-            break  # even perfect filling would need as many bins
+    size = np.asarray(lengths, np.int64)
+    members = [list(x) for x in bins]
+    fill = np.array([size[x].sum() for x in bins], np.int64)
+    where = np.zeros(len(size), np.int64)
+    for number, some in enumerate(bins):
+        where[some] = number
+    fewest = -(-int(fill.sum()) // room)  # even perfect filling needs as many
+    used, changed = len(bins), True
+    while changed and used > fewest:
         changed = False
-        giver = under[-1]
-        for taker in under[:-1]:
-            while giver and fill(taker) < room and _exchange(taker, giver, size, room):
+        open_pieces = np.flatnonzero(fill[where] < room)
+        sizes = size[open_pieces]
+        for giver in np.argsort(fill, kind="stable").tolist():
+            while used > fewest and 0 < fill[giver] < room:
+                own = members[giver]
+                singles, pairs = _offers(own, size)
+                free = np.where(fill > 0, room - fill, -1)
+                free[giver] = -1
+                ahead = fill - fill[giver]
+                best, change = 0, None
+                for total, given in singles.items():
+                    rise = np.where(total <= free, total * (ahead + total), 0)
+                    taker = int(rise.argmax())
+                    if rise[taker] > best:
+                        best, change = rise[taker], (given, None, taker)
+                holder = where[open_pieces]
+                free, ahead = free[holder], ahead[holder]
+                for total, given in (pairs | singles).items():
+                    gain = total - sizes
+                    rise = np.where((gain > 0) & (gain <= free), gain * (ahead + gain), 0)
+                    at = int(rise.argmax())
+                    if rise[at] > best:
+                        best, change = rise[at], (given, int(open_pieces[at]), int(holder[at]))
+                if change is None:
+                    break
                 changed = True
-            if not giver:
-                break
-        under = sorted((x for x in under if x), key=fill, reverse=True)
-        full += [x for x in under if fill(x) == room]
-        under = [x for x in under if fill(x) < room]
-        if not changed or not under:
-            break
-    return full + under
+                given, back, taker = change
+                moves = [(x, giver, taker) for x in given] + ([] if back is None else [(back, taker, giver)])
+                for x, source, target in moves:
+                    members[source].remove(x)
+                    members[target].append(x)
+                    where[x] = target
+                    fill[source] -= size[x]
+                    fill[target] += size[x]
+                used -= not own
+    return [x for x in members if x]
+
+
+def fill_bins(lengths: np.ndarray, room: int) -> list[list[int]]:
+    """Few bins for all pieces: the better local search of two best-fit packings.
+
+    Longest first is nearly perfect on mixed lengths.  Where many pieces are alike it leaves pairs that the search
+    cannot part, and pieces taken in a shuffled order end in fewer bins.
+    """
+    found = improve(best_fit(lengths, room), lengths, room)
+    if len(found) * room - int(lengths.sum()) >= room:
+        shuffled = np.random.default_rng(0).permutation(len(lengths))
+        found = min(found, improve(best_fit(lengths, room, shuffled), lengths, room), key=len)
+    return found
 
 
 def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, pack_pieces: int = PACK_PIECES) -> DataFrame:
@@ -143,7 +164,7 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, pack_pieces: int = PACK
         group = group.sort_values(["doc_id", "piece"], ignore_index=True)
         lengths = group["length"].to_numpy()
         sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
-        for number, members in enumerate(improve(best_fit(lengths, room), lengths, room)):
+        for number, members in enumerate(fill_bins(lengths, room)):
             sequence[members] = number
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
         group["sequence_id"] = group["pack"] * (1 << 32) + sequence

@@ -78,6 +78,19 @@ def test_search_empties_bins_that_best_fit_leaves():
     assert max(sum(lengths[x]) for x in bins) <= 10
 
 
+def test_bins_of_many_lengths():
+    rng = np.random.default_rng(3)
+    cases = [rng.integers(500, 1001, 4000), rng.integers(1, 5, 3000), np.full(300, 700), np.zeros(0, int),
+             np.minimum(rng.lognormal(5.5, 1, 3000).astype(int) + 1, 2048)]
+    for lengths in cases:
+        bins = packing.fill_bins(lengths, 2048)
+        assert sorted(sum(bins, [])) == list(range(len(lengths)))
+        assert max((lengths[x].sum() for x in bins), default=0) <= 2048
+    # Triples of short pieces and pairs of long ones need 39 % as many bins as there are pieces.
+    assert len(packing.fill_bins(cases[0], 2048)) <= 0.3898 * 4000
+    assert len(packing.fill_bins(cases[-1], 2048)) <= -(-cases[-1].sum() // 2048) + 1
+
+
 def test_transducer_equals_merging_and_the_public_library(spark, docs):
     import tiktoken
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
