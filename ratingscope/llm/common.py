@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratingscope.session import scratch_path
 
-#: Rows per Arrow batch.  A batch of the longest texts must fit a Python worker's memory.
-BATCH_ROWS = 256
+#: Rows and bytes that a step gets at once.  A single row may be larger.
+BATCH_ROWS, BATCH_BYTES = 256, 16 << 20
 
 _ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -55,19 +55,33 @@ def ship_package(spark: SparkSession) -> None:
         sc.addPyFile(archive)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int, most: int = BATCH_BYTES
+                  ) -> Iterator[pa.RecordBatch]:
+    """Cut batches until each holds at most ``rows`` rows and ``most`` bytes, or a single row."""
+    for batch in batches:
+        waiting = [batch.slice(k, rows) for k in range(0, len(batch), rows)][::-1]
+        while waiting:
+            part = waiting.pop()
+            half = len(part) // 2
+            if half and part.nbytes > most:
+                waiting += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
+
+
 def map_rows(df: DataFrame, columns: list, step: Callable, schema: str,
              batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Apply ``step(iterator of record batches) -> iterator of column dicts`` to chosen columns.
 
-    Only ``columns`` reach Python, so clashing or extra columns of the input do no harm.
+    Only ``columns`` reach Python, so clashing or extra columns of the input do no harm.  The step gets at
+    most ``batch_rows`` rows at once, whatever batches the session sends.
     """
     ship_package(df.sparkSession)
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     target = df.sparkSession.createDataFrame([], schema).schema
     arrow = to_arrow_schema(target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in step(batches):
+        for out in step(small_batches(batches, batch_rows)):
             yield pa.RecordBatch.from_arrays(
                 [x if isinstance(x, pa.Array) else pa.array(x, type=f.type)
                  for x, f in ((out[f.name], f) for f in arrow)], schema=arrow)
