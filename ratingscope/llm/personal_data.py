@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.common import bitmap, blank_words, lower_ascii, map_rows, marked, mix, stored, texts_of
+from ratingscope.llm.common import bitmap, lower_ascii, map_rows, marked, mix, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -35,6 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\t-\r]+")
+#: Marks at the ends of a word that are not part of the term.
+_MARKS = string.punctuation + "“”‘’„«»‹›…–—¿¡、。"
 
 
 def _luhn(digits: str) -> bool:
@@ -86,14 +89,15 @@ def _entities(text: str, spans: list[tuple[int, int, int]], most: int) -> list[d
 
 
 def _terms(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and (start, end) of all words that are not part of an entity."""
+    """Hashes and (start, end) of all words that are not part of an entity, without marks at their ends."""
     found, spans, at, last = [], find_personal_data(text), 0, 0
     for m in _WORD.finditer(text):
         while at < len(spans) and spans[at][0] < m.end():
             last = max(last, spans[at][2])
             at += 1
-        if last <= m.start():
-            found.append(m.span())
+        if last <= m.start() and (term := m.group().strip(_MARKS)):
+            start = text.index(term, m.start())
+            found.append((start, start + len(term)))
     terms = np.fromiter((_hash(lower_ascii(text[a:b])) for a, b in found), np.int64, len(found))
     return terms, np.array(found, np.int64).reshape(-1, 2)
 
@@ -172,7 +176,7 @@ def _term_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
         seen: Counter = Counter()
         for batch in batches:
             for text in texts_of(batch):
-                words = set(blank_words(text))
+                words = {lower_ascii(x.strip(_MARKS)) for x in set(_WORD.findall(text))}
                 hashes = np.fromiter(map(_hash, words), np.int64, len(words))
                 seen.update(hashes[marked(wanted, hashes)].tolist())
         yield {"term": list(seen), "n": list(seen.values())}
@@ -213,13 +217,14 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISC
     return _spans_of(docs, stored(by_text, "telling"))
 
 
-def scan_personal_data(docs: DataFrame) -> DataFrame:
+def scan_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
     """One row per document: doc_id, text_key, the findings by form, and disclosing terms.
 
-    A null text counts as empty and holds nothing.  Repeated rows each give a row.
+    A null text counts as empty and holds nothing.  Repeated rows each give a row.  For ``disclosure`` and
+    ``contexts`` see :func:`disclosing_terms`.
     """
-    found = stored(_detect(docs), "found")
-    return found.join(disclosing_terms(docs, found), "text_key", "left").select(
+    found = stored(_detect(docs, contexts), "found")
+    return found.join(disclosing_terms(docs, found, disclosure, contexts), "text_key", "left").select(
         "doc_id", "text_key", "spans", F.sort_array(F.coalesce("terms", F.array())).alias("terms"))
 
 
@@ -257,9 +262,13 @@ def sanitise_text(text: str, terms: list[tuple[int, int]]) -> str:
     return "".join([*out, text[at:]])
 
 
-def sanitise(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data and disclosing terms taken out of ``text``; null stays null."""
-    scanned = scan_personal_data(docs)
+def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
+    """``docs`` with personal data and disclosing terms taken out of ``text``; null stays null.
+
+    A term goes if it discloses the share ``disclosure`` of an entity's information.  Terms met with the
+    entity in fewer than ``contexts`` different contexts stay, as they may have met it by chance.
+    """
+    scanned = scan_personal_data(docs, disclosure, contexts)
     terms = scanned.where(F.size("terms") > 0).select("text_key", "terms").dropDuplicates(["text_key"])
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
 
