@@ -3,7 +3,8 @@
 Vectors are sorted by descending length and cut into blocks.  A rotation by the singular vectors of
 the whole table puts most of a product into its first coordinates, so a partial sum plus the
 Cauchy-Schwarz bound of the rest rules out most candidates; only the others get their exact product.
-Every pair of blocks is searched with the limits found in that pair alone.
+The block of the longest vectors is searched first: each query's k-th score there is its starting limit
+in all other blocks, and blocks too short to reach it are not sent.
 """
 
 from __future__ import annotations
@@ -54,9 +55,12 @@ def rotation(rows: DataFrame) -> np.ndarray:
     return np.linalg.eigh(matrix.reshape(size, size))[1][:, ::-1] if size else np.zeros((0, 0))
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray, item_ids: np.ndarray,
-                 turn: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best items of one block, ties to the smaller id, without the query itself."""
+def search_block(queries: np.ndarray, query_ids: np.ndarray, limits: np.ndarray, items: np.ndarray,
+                 item_ids: np.ndarray, turn: np.ndarray, k: int) -> pd.DataFrame:
+    """Each query's ``k`` best items of one block, ties to the smaller id, without the query itself.
+
+    Items that score less than the query's limit may be left out.
+    """
     head = max(1, int(len(turn) * HEAD_SHARE))
     norms = np.linalg.norm(items, axis=1)
     order = np.lexsort((item_ids, -norms))
@@ -68,7 +72,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray,
     first = min(len(items), max(64, 4 * k))
     opening = queries @ items[:first].T
     opening[query_ids[:, None] == item_ids[None, :first]] = -np.inf
-    floor = np.partition(opening, -k, axis=1)[:, -k] if first >= k else np.full(len(queries), -np.inf)
+    floor = np.maximum(limits, np.partition(opening, -k, axis=1)[:, -k]) if first >= k else limits
     out = []
     for q in range(len(queries)):
         slack = 1e-9 * (1 + asked_norm[q] * norms[0])
@@ -107,26 +111,36 @@ def top_products(vectors: DataFrame, key: str, column: str, is_query, k: int = 5
     # Sorted by length, so that the vectors of a block have similar bounds.
     items = (rows.repartitionByRange(blocks, F.desc("norm"), "id")
              .withColumn("block", F.spark_partition_id()))
-    asked = rows.where(is_query)
-    ask_blocks = max(1, -(-n // (BLOCK_ROWS * 16)))
-    pack = lambda df, by: df.groupBy(*by).agg(F.collect_list(F.struct("id", "x")).alias("rows"))
-    left = pack(items.select("id", "x", "block"), ["block"])
-    right = pack(asked.withColumn("ask", F.pmod(F.hash("id"), F.lit(ask_blocks))), ["ask"])
+    asked = rows.where(is_query).withColumn("ask", F.pmod(F.hash("id"), F.lit(-(-n // (BLOCK_ROWS * 16)))))
+    left = stored(items.groupBy("block").agg(F.max("norm").alias("longest"),
+                                             F.collect_list(F.struct("id", "x")).alias("rows")), "blocks")
 
     def search(batches: Iterator) -> Iterator[dict]:
         for batch in batches:
             for row in batch.to_pylist():
                 split = lambda some: (np.array([x["x"] for x in some], np.float64).reshape(len(some), width),
                                       np.array([x["id"] for x in some], np.int64))
-                queries, items = split(row["asked"]), split(row["rows"])
-                found = search_block(*queries, *items, turn, k)
+                limits = np.array([-np.inf if x["least"] is None else x["least"] for x in row["asked"]], np.float64)
+                found = search_block(*split(row["asked"]), limits, *split(row["rows"]), turn, k)
                 yield {"query_id": found["query_id"].tolist(), "vec_id": found["id"].tolist(),
                        "score": found["score"].tolist()}
 
-    # Each pair of blocks is one row: a stated set of queries against all rows.
-    pairs = left.crossJoin(right.withColumnRenamed("rows", "asked")).repartition(
-        max(blocks * ask_blocks, 1), "block", "ask")
+    def search_all(some: DataFrame, queries: DataFrame) -> DataFrame:
+        """Each pair of a block and a group of queries is one row: a stated set of queries against all rows."""
+        # No product exceeds the lengths' product, so a block this much too short holds no answer.
+        needed = F.coalesce(F.try_divide("least", "norm"), F.lit(float("-inf")))
+        right = queries.groupBy("ask").agg(F.min(needed).alias("needed"),
+                                           F.collect_list(F.struct("id", "x", "least")).alias("asked"))
+        pairs = some.join(right, F.col("longest") * (1 + 1e-9) >= F.col("needed")).repartition(blocks, "block", "ask")
+        return map_rows(pairs, ["rows", "asked"], search, "query_id long, vec_id long, score long", 1)
+
+    top = left.agg(F.min("block")).first()[0]
+    opening = stored(search_all(left.where(F.col("block") == top), asked.withColumn("least", F.lit(None).cast("long"))),
+                     "opening")
+    limits = (opening.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("least"), F.count("*").alias("n"))
+              .where(F.col("n") == k).drop("n"))
+    others = search_all(left.where(F.col("block") > top), asked.join(limits, "id", "left"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (map_rows(pairs, ["rows", "asked"], search, "query_id long, vec_id long, score long", 1)
+    return (opening.unionByName(others)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

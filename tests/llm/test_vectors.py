@@ -66,6 +66,24 @@ def test_top_products_equal_brute_force(spark):
     assert found == expected
 
 
+def test_limits_pass_between_blocks_without_losing_an_answer(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BLOCK_ROWS", 64)
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(900, 8)) * rng.choice([0.02, 0.2, 1, 5], (900, 1)), 2)
+    x[300:420] = x[300]  # ties across blocks
+    x[14] = 0
+    rows = [(k, v.tolist()) for k, v in enumerate(x)]
+    found = top_products.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                      "vec_id", "embedding", F.col("id") % 7 == 0).collect()
+    whole = np.floor(x * 256).astype(np.int64)
+    expected = set()
+    for q in range(0, len(x), 7):
+        score = whole @ whole[q]
+        best = [k for k in np.lexsort((np.arange(len(x)), -score)) if k != q][:5]
+        expected |= {(q, n, k, score[k]) for n, k in enumerate(best, 1)}
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_links.link_vectors(none).count() == 0
