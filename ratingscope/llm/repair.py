@@ -1,7 +1,8 @@
 """Grammar compression of token ids after Re-Pair: frequent pairs become nonterminals.
 
-Each round counts all neighbouring pairs of a block, gives the most frequent ones a new symbol
-each, and replaces them from left to right.  A rule stores its two symbols; its expansion length
+Each round gives the most frequent neighbouring pairs of a block a new symbol each and replaces them
+from left to right, until no pair is frequent or no symbol is left.  Once all frequent pairs are replaced, only
+pairs beside a new symbol can become frequent, so later rounds count those alone.  A rule stores its two symbols; its expansion length
 lets a reader find and decode any range of ids without expanding the rest.
 """
 
@@ -15,7 +16,8 @@ from ratingscope.llm.common import gather
 
 #: Symbols are 16 bits wide on disk, so a vocabulary leaves room for this many rules at most.
 SYMBOLS = 1 << 16
-ROUNDS = 4
+#: A round takes at most this share of the symbols left, so that longer passages find some, too; the last few go at once.
+ROUND_SHARE, LAST_SYMBOLS = 0.25, 256
 _BINS = 1 << 20
 
 
@@ -54,26 +56,21 @@ class Grammar:
         return self.expand(symbols[a:b], size)[start - before:stop - before]
 
 
-def _bins(symbols: np.ndarray) -> np.ndarray:
-    """A 20-bit hash of each pair of neighbours."""
-    left, right = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
-    return (symbols[:-1] * left + symbols[1:] * right) >> np.uint32(12)
+def _bins(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each pair."""
+    return (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
 
 
-def _keys(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The pairs (left << 16 | right) at some positions."""
-    return symbols[at] << np.uint32(16) | symbols[at + 1]
-
-
-def _frequent_pairs(symbols: np.ndarray, bins: np.ndarray, most: int, least: int) -> np.ndarray:
-    """Sorted keys of the most frequent neighbours, each counted over the block."""
+def _frequent_pairs(keys: np.ndarray, bins: np.ndarray, most: int, least: int) -> tuple[np.ndarray, bool]:
+    """Sorted keys of the most frequent pairs, and whether other frequent ones were left out."""
     counts = np.bincount(bins, minlength=_BINS)
     # A pair occurs at most as often as its bin, so bins under the limit hold no frequent pair.
     often = counts[counts >= least]
     limit = int(np.partition(often, -most)[-most]) if len(often) > most else least
-    found, n = np.unique(_keys(symbols, np.flatnonzero((counts >= limit)[bins])), return_counts=True)
-    order = np.lexsort((found, -n))[:most]
-    return np.sort(found[order][n[order] >= least])
+    found, n = np.unique(keys[(counts >= limit)[bins]], return_counts=True)
+    order = np.lexsort((found, -n))
+    order = order[n[order] >= least]
+    return np.sort(found[order[:most]]), limit > least or len(order) > most
 
 
 def _matches(hit: np.ndarray) -> np.ndarray:
@@ -86,37 +83,41 @@ def _matches(hit: np.ndarray) -> np.ndarray:
     return at[(at - run_start) % 2 == 0]
 
 
-def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS, least: int = 16
-             ) -> tuple[np.ndarray, Grammar]:
+def compress(ids: np.ndarray, vocabulary: int, least: int = 16) -> tuple[np.ndarray, Grammar]:
     """Symbols (16 bits each) and rules of a block of ids below ``vocabulary``.
 
     Pairs that occur fewer than ``least`` times get no rule, as storing it would cost more.
     """
     if vocabulary >= SYMBOLS:
         raise ValueError(f"a vocabulary of {vocabulary} leaves no room for rules")
-    symbols, rules = ids.astype(np.uint32), []
-    for left in range(rounds, 0, -1):
-        room = (SYMBOLS - vocabulary - sum(map(len, rules))) // left
-        if len(symbols) < 2 or not room:
-            break
-        bins = _bins(symbols)
-        pairs = _frequent_pairs(symbols, bins, room, least)
+    symbols, rules, first = ids.astype(np.uint32), [], vocabulary
+    at = np.arange(len(symbols) - 1)  # where pairs may be frequent
+    while len(at) and first < SYMBOLS:
+        left, right = symbols[at], symbols[at + 1]
+        keys, bins = left << np.uint32(16) | right, _bins(left, right)
+        free = SYMBOLS - first
+        pairs, more = _frequent_pairs(keys, bins, max(int(free * ROUND_SHARE), min(free, LAST_SYMBOLS)), least)
         if not len(pairs):
             break
-        first = vocabulary + sum(map(len, rules))
+        halves = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
         replaced = np.zeros(_BINS, bool)
-        replaced[_bins(np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)]))] = True
-        at = np.flatnonzero(replaced[bins])
-        keys = _keys(symbols, at)
-        rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+        replaced[_bins(*halves)] = True
+        some = np.flatnonzero(replaced[bins])
+        rule = np.minimum(np.searchsorted(pairs, keys[some]), len(pairs) - 1)
+        same = pairs[rule] == keys[some]
         hit = np.zeros(len(symbols), np.uint32)
-        same = pairs[rule] == keys
-        hit[at[same]] = first + rule[same]
+        hit[at[some[same]]] = first + rule[same]
         chosen = _matches(hit > 0)
         symbols[chosen] = hit[chosen]
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
         symbols = symbols[keep]
-        rules.append(np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)], 1))
+        rules.append(np.stack(halves, 1))
+        if more:
+            at = np.arange(len(symbols) - 1)
+        else:
+            new = symbols >= first
+            at = np.flatnonzero(new[:-1] | new[1:])
+        first += len(pairs)
     pairs = np.concatenate(rules) if rules else np.empty((0, 2))
     return symbols.astype(np.uint16), Grammar(vocabulary, pairs.astype(np.uint16))

@@ -44,6 +44,20 @@ def test_grammar_round_trip_and_random_access():
             assert grammar.slice(symbols, 17, 391).tolist() == ids[17:391].tolist()
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 50_000, 100)
+    ids = np.concatenate([x for _ in range(200) for x in (passage, rng.integers(0, 60, rng.integers(1, 90)))])
+    for vocabulary in (50_257, (1 << 16) - 300, (1 << 16) - 1):  # ample, few and a single symbol for rules
+        symbols, grammar = repair.compress(ids, vocabulary)
+        assert grammar.expand(symbols).tolist() == ids.tolist()
+        assert vocabulary + len(grammar.pairs) <= 1 << 16
+        counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1]
+        assert counts.max() < 16 or vocabulary + len(grammar.pairs) == 1 << 16
+        if vocabulary == 50_257:
+            assert grammar.lengths().max() >= 100
+
+
 def test_token_files_return_what_was_written(spark, docs):
     from tokenizers import Tokenizer
     path = scratch_path(spark, "tokens")
