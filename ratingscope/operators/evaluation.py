@@ -21,8 +21,9 @@ STRATEGIES = ("model", "popularity")
 def join_test_recs(test: DataFrame, recs: DataFrame) -> DataFrame:
     """Held-out rows whose (user, item) was suggested to that user, with the score.
 
-    Suggestions are first reduced to one row per (user, item); repeated test rows stay."""
-    scores = recs.groupBy("user", "item").agg(F.max("score").alias("score"))
+    Suggestions are first reduced to one row per (user, item); repeated test rows stay.  Both sides grow
+    with the users, so neither is broadcast, however small Spark takes computed suggestions to be."""
+    scores = recs.groupBy("user", "item").agg(F.max("score").alias("score")).hint("merge")
     return (test.select("user", "item", "rating").join(scores, ["user", "item"])
             .select("user", "item", F.col("rating").cast("float").alias("rating"),
                     F.col("score").cast("float").alias("score")))

@@ -78,3 +78,10 @@ def test_coverage(spark):
     assert (got["model"].n_scored_users, got["model"].n_unscored_users) == (2, 2)
     assert got["popularity"].n_matched_rows == 4
     assert math.isclose(got["model"].matched_share, 5 / 6)
+
+
+def test_suggestions_are_never_broadcast(spark):
+    test = spark.createDataFrame(TEST, "user int, item int, rating float")
+    recs = spark.createDataFrame(RECS, "user int, item int, score float")
+    plan = ev.join_test_recs(test, recs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
