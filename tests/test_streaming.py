@@ -72,3 +72,13 @@ def test_replayed_batch_is_idempotent(spark, workdir):
     si.merge_batch(batch, 0, items, 10, store)
     assert sorted(tuple(r) for r in si.current_intake(spark, store).collect()) == first
     assert {r.user for r in si.current_intake(spark, store).collect()} == {10, 11}
+
+
+def test_rows_of_some_sessions_only(spark, workdir):
+    items = spark.createDataFrame([("A", 1), ("B", 2)], "label string, item int")
+    at = dt.datetime(2006, 1, 2)
+    # Made-up submissions; the second batch has a known and a new session.
+    for k, rows in enumerate([[("x", 1, "A", "4", at), ("y", 1, "A", "3", at)], [("y", 2, "B", "5", at), ("z", 1, "B", "1", at)]]):
+        si.merge_batch(spark.createDataFrame(rows, si.FORMS_SCHEMA), k, items, 7, workdir)
+    got = si.current_intake(spark, workdir, si.touched_sessions(spark, workdir, 1)).collect()
+    assert sorted((r.session, r.user, r.item, r.rating) for r in got) == [("y", 8, 1, 3.0), ("y", 8, 2, 5.0), ("z", 9, 2, 1.0)]
