@@ -33,14 +33,16 @@ def serve_from_scores(candidates: DataFrame, new_rows: DataFrame, catalog: DataF
     """Up to ``n`` unseen, detailed titles per session from scored ``candidates``.
 
     ``new_rows`` are the intake rows (``session, user, item, ...``): they say what each user
-    rated and which session a user belongs to.
+    rated and which session a user belongs to.  Titles are labelled and given their details once
+    each, not once per candidate: the texts join only the ``n`` suggestions that are served.
     """
     unseen = exclude_rated(candidates, new_rows, on=exclude_on, catalog=catalog)
-    labelled = label_items(unseen, catalog)
-    enriched = enrich_items(labelled, read_title_details(details_cache), search_base)
-    top = top_n_per_user(require_details(enriched), n=n, order_by=order_by)
+    titles = label_items(catalog.select("item").distinct(), catalog)
+    shown = require_details(enrich_items(titles, read_title_details(details_cache), search_base))
+    top = top_n_per_user(unseen.join(shown.select("item", "label"), "item"), n=n, order_by=order_by)
     sessions = new_rows.select("user", "session").distinct()
-    return top.join(sessions, "user").select(*SERVED)
+    return (top.join(shown.drop("item").distinct(), "label").join(sessions, "user")
+            .select(*SERVED))
 
 
 def recommend_for_sessions(ratings: DataFrame, new_rows: DataFrame, catalog: DataFrame,
