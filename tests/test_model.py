@@ -108,3 +108,7 @@ def test_ties_at_the_last_place_go_to_the_smaller_item(spark):
     model = ml.fit_als(spark.createDataFrame(rows, "user int, item int, rating float"))
     top = ml.top_k_for_users(model, spark.createDataFrame([(1,)], "user int"), 5).orderBy("rank").collect()
     assert [r.item for r in top] == [2, 4, 6, 8, 10]
+
+
+def test_blocks_grow_with_the_ratings_only():
+    assert [ml.block_count(n) for n in (0, 10 ** 6, 10 << 24, (10 << 24) + 1, 40 << 24)] == [10, 10, 10, 11, 40]
