@@ -66,8 +66,10 @@ def load_model(path: str) -> ALSModel:
 def flatten_recs(recs: DataFrame, user_col: str = "user",
                  array_col: str = "recommendations", score_field: str = "score") -> DataFrame:
     """One row per array element: ``user, rank, item, score`` with ``rank`` = position + 1."""
+    # The outer form, as Spark tests the arrays of the other one for emptiness far below, where it may make them
+    # once more for every row that they come from.
     exploded = recs.select(F.col(user_col).alias("user"),
-                           F.posexplode(array_col).alias("_pos", "_rec"))
+                           F.posexplode_outer(array_col).alias("_pos", "_rec")).where(F.col("_pos").isNotNull())
     return exploded.select(
         F.col("user").cast("int").alias("user"), (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_rec.item").cast("int").alias("item"),
