@@ -8,6 +8,8 @@ the last place.
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +23,15 @@ MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
 # User and item blocks.  MLlib draws the first factors block by block, so the count is part of the
-# model: it never follows the cluster's cores.  It grows only with the ratings, so that no task holds many more
-# than RATINGS_PER_BLOCK of them.
-BLOCKS, RATINGS_PER_BLOCK = 10, 1 << 24
+# model: it never follows the cluster's cores.  It grows only with the ratings.  More blocks leave fewer ratings to
+# a task, but a user's factors are sent to every block: so the count follows the square root of the ratings, until
+# a block would hold more than RATINGS_PER_BLOCK of them.
+BLOCKS, RATINGS_PER_BLOCK, RATINGS_PER_PAIR = 10, 1 << 24, 1 << 19
 
 
 def block_count(n_ratings: int) -> int:
     """User and item blocks for so many training ratings."""
-    return max(BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
+    return max(BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK), ceil(sqrt(n_ratings / RATINGS_PER_PAIR)))
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,

@@ -111,4 +111,4 @@ def test_ties_at_the_last_place_go_to_the_smaller_item(spark):
 
 
 def test_blocks_grow_with_the_ratings_only():
-    assert [ml.block_count(n) for n in (0, 10 ** 6, 10 << 24, (10 << 24) + 1, 40 << 24)] == [10, 10, 10, 11, 40]
+    assert [ml.block_count(n) for n in (0, 10 ** 6, 10 << 24, (10 << 24) + 1, 40 << 24)] == [10, 10, 18, 18, 40]
