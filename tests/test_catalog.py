@@ -1,6 +1,7 @@
 """Catalog reading, the selectable subset, the pick list and searches."""
 
 import os
+from collections import Counter
 
 from ratingscope.operators import catalog as cat
 from ratingscope.sources.catalog_text import read_catalog_text, write_catalog_text
@@ -69,6 +70,15 @@ def test_search_matches_brute_force(spark):
     assert got == want
 
 
+def test_search_does_not_shuffle_matches(spark):
+    searches = spark.createDataFrame([(1, "ar"), (2, "AR"), (None, "ar")], "search_id bigint, term string")
+    found = cat.search_titles(searches, cat.title_listing(fx.catalog(spark)))
+    above = found._jdf.queryExecution().executedPlan().toString().partition("Contains(")[0]
+    assert "Generate inline" in above and "Exchange" not in above
+    by_search = Counter(r.search_id for r in found.collect())
+    assert by_search[1] == by_search[2] == by_search[None] > 0
+
+
 def test_shared_and_resolved_labels(spark):
     dup = spark.createDataFrame(fx.CATALOG_ROWS + [(70, "1999", "Harbor Lights")],
                                 "item_id bigint, year string, title string")
