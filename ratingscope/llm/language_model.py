@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +35,34 @@ PAIR_BITS = 48
 BUCKETS, RATIOS, RATIO_STEP, LEAST_RATIO = 48, 1024, 8, -32
 EM_ROUNDS = 60
 
-_BLOCK = ("block long, doc_ids array<long>, kinds binary, lengths binary, vocabulary binary, words binary")
+_BLOCK = ("block long, size long, doc_ids array<long>, kinds binary, lengths binary, vocabulary binary, words binary")
+
+
+def _small(data: bytes) -> bytes:
+    """Compressed here rather than by Spark, so that rows also take little memory on their way."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _full(data: bytes) -> bytes:
+    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
 
 def _planes(values: np.ndarray) -> bytes:
     """32-bit integers by byte planes, as the upper ones are mostly zero."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    return _small(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _whole(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(_full(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _keys(values: np.ndarray) -> bytes:
+    """Sorted 64-bit keys."""
+    return _small(pack_sorted(values))
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return unpack_sorted(_full(data))
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -53,9 +72,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """
     def block(number: int, ids: list, kinds: list, hashes: list[np.ndarray]) -> dict:
         vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-        return {"block": [number], "doc_ids": [ids], "kinds": [bytes(kinds)],
+        return {"block": [number], "size": [len(words)], "doc_ids": [ids], "kinds": [bytes(kinds)],
                 "lengths": [_planes(np.array([len(x) for x in hashes]))],
-                "vocabulary": [pack_sorted(vocabulary)], "words": [_planes(words)]}
+                "vocabulary": [_keys(vocabulary)], "words": [_planes(words)]}
 
     def build(batches: Iterator) -> Iterator[dict]:
         from pyspark import TaskContext
@@ -82,7 +101,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
 def _tokens(row: dict) -> tuple[np.ndarray, ...]:
     """A block's vocabulary, each token's word, previous word and kind, and the documents' starts."""
     words, lengths = _whole(row["words"]), _whole(row["lengths"])
-    vocabulary = unpack_sorted(row["vocabulary"])
+    vocabulary = _unpacked(row["vocabulary"])
     starts = np.cumsum(lengths) - lengths
     before = np.roll(words, 1)
     before[starts] = np.searchsorted(vocabulary, np.uint64(END))
@@ -114,9 +133,9 @@ def _questions(blocks: DataFrame, ranges: int) -> DataFrame:
                 main, both = count(words[kinds == 1], len(vocabulary)), count(place[kinds == 1], len(pairs))
                 a, b = _split(vocabulary, 64, ranges), _split(pairs, PAIR_BITS, ranges)
                 yield {"range": range(ranges), "block": [row["block"]] * ranges,
-                       "words": [pack_sorted(vocabulary[x]) for x in a], "every": [_planes(every[x]) for x in a],
+                       "words": [_keys(vocabulary[x]) for x in a], "every": [_planes(every[x]) for x in a],
                        "main": [_planes(main[x]) for x in a],
-                       "pairs": [pack_sorted(pairs[x]) for x in b], "both": [_planes(both[x]) for x in b]}
+                       "pairs": [_keys(pairs[x]) for x in b], "both": [_planes(both[x]) for x in b]}
 
     return map_rows(blocks, ["block", "kinds", "lengths", "vocabulary", "words"], ask, "range int, block long, "
                     "words binary, every binary, main binary, pairs binary, both binary", 1)
@@ -127,7 +146,7 @@ def _answer(group: pd.DataFrame) -> pd.DataFrame:
     out = {"range": group["range"], "block": group["block"]}
     size = None
     for keys, names in (("words", ("every", "main")), ("pairs", ("both",))):
-        parts = [unpack_sorted(x) for x in group[keys]]
+        parts = [_unpacked(x) for x in group[keys]]
         ends = np.cumsum([len(x) for x in parts])[:-1]
         distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
         for name in names:
@@ -186,7 +205,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     blocks = stored(_blocks(docs), "blocks")
-    size = blocks.agg(F.sum(F.length("words") / 4)).first()[0] or 0
+    size = blocks.agg(F.sum("size")).first()[0] or 0
     answers = stored(_questions(blocks, int(-(-size // RANGE_WORDS)) or 1).groupBy("range")
                      .applyInPandas(_answer, _ANSWER), "answers")
     sums = tuple(x or 0 for x in answers.agg(F.sum("n_every"), F.sum("v_every"), F.sum("n_main")).first())

@@ -205,3 +205,12 @@ def test_sketches_never_overstate_the_difference():
         apart = shingle_join.least_difference(shingle_join.parity_sketch(x), shingle_join.parity_sketch(y))
         assert apart <= n + m - 2 * shared
         assert shared or n < 2 or apart > min(n, m) / 8  # unlike sets are told apart
+
+
+def test_counts_and_keys_of_a_block_are_stored_small():
+    counts, keys = np.arange(1, 50_001) % 7, np.arange(50_000, dtype=np.uint64) * np.uint64(1 << 30)
+    small, sorted_keys = language_model._planes(counts), language_model._keys(keys)
+    assert len(small) < 2 * len(counts) and len(sorted_keys) < len(keys)
+    assert language_model._whole(small).tolist() == counts.tolist()
+    assert language_model._unpacked(sorted_keys).tolist() == keys.tolist()
+    assert len(language_model._whole(language_model._planes(counts[:0]))) == 0
