@@ -207,12 +207,14 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def score(batches: Iterator) -> Iterator[dict]:
         buckets = WordBuckets()
         for batch in batches:
-            texts = texts_of(batch)
+            texts = [x or "" for x in batch.column("row").field(place).to_pylist()]
             found = net.probability(document_vectors(texts, buckets, vectors)) if rows else [0.5] * len(texts)
             yield {"row": batch.column("row"), "score": found}
 
     others = docs.drop("score")
+    # The text is read from the row that is kept, so that a worker gets and returns each text only once.
+    place = [c.lower() for c in others.columns].index("text")
     kept = F.struct(*[F.col(f"`{c}`") for c in others.columns])
     fields = others.schema.simpleString()
-    return (map_rows(docs, [kept.alias("row"), "text"], score, f"row {fields}, score double")
+    return (map_rows(docs, [kept.alias("row")], score, f"row {fields}, score double")
             .select("row.*", "score"))
