@@ -1,10 +1,10 @@
-"""Byte-level BPE as a transducer: read bytes, emit a token as soon as no continuation can change it.
+"""Byte-level BPE as a transducer: read bytes, emit a token once no continuation can change it.
 
 Greedy merging has a useful property: a sequence of tokens is the encoding of its bytes exactly if
 each neighbouring pair is.  So a prefix's last token is fixed by the encoding of the shorter prefix
-before it.  The transducer follows, for each position that a token may still start from, the tokens
-up to there; its determinised states are built when first met.  What all followed positions agree on
-is emitted, so the lookahead is bounded by the longest token.
+before it.  The transducer's state is the longest end of the bytes read that some token begins with; it knows
+the tokens that may end there, and one of them fits.  What all positions that a token may still start from agree
+on is emitted, so the lookahead is bounded by the longest token and ``HELD_BYTES``.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+"
     r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+")
-#: Transitions kept before the determinised states are built anew.
-MAX_TRANSITIONS = 500_000
+#: Bytes held between two emissions.
+HELD_BYTES = 1024
+#: Transitions, and pairs of tokens known to fit or not, that are kept before they are found anew.
+MAX_KNOWN = 500_000
 _START = -1
 
 
@@ -45,17 +47,16 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
-        #: What a token may begin with, and the token that it is itself, if any.
-        self.beginnings = dict.fromkeys(self.prefixes, _START) | ranks
         self.halves: dict[int, tuple[int, ...]] = {}
+        #: What a token may begin with; tokens themselves are among it.
+        self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
         self._forget()
 
     def _forget(self) -> None:
         self.fitting: dict[tuple[int, int], bool] = {}
-        start = (((_START,), b""),)
-        self.states, self.numbers = [start], {start: 0}
-        self.steps: dict[int, tuple[tuple[int, ...], int]] = {}
+        self.steps: dict[int, int] = {}
+        # For each state: the bytes it stands for, and the tokens that end them with their lengths.
+        self.states, self.ends, self.numbers = [b""], [()], {b"": 0}
 
     def merge(self, data: bytes, below: int | None = None) -> list[int]:
         """The definition: merge the neighbours of lowest rank, leftmost first, while any merge.
@@ -104,42 +105,64 @@ class Transducer:
             else:
                 right_taken, right = right, b[0]
 
-    def _step(self, number: int, byte: int) -> tuple[tuple[int, ...], int]:
-        """Build one transition: the tokens it emits and the next state."""
-        follow, ended, end = [], None, bytes((byte,))
-        for path, partial in self.states[number]:
-            longer = partial + end
-            if (token := self.beginnings.get(longer)) is None:
-                continue
-            if longer in self.prefixes:
-                follow.append((path, longer))
-            if ended is None and token != _START and self._fits(path[-1], token):
-                ended = (*path, token)
-        follow.append((ended, b""))
-        agreed = 1
-        shortest = min([len(path) for path, _ in follow])
-        while agreed < shortest and len({path[agreed] for path, _ in follow}) == 1:
-            agreed += 1
-        state = tuple((path[agreed - 1:], partial) for path, partial in follow)
-        if state not in self.numbers:
-            self.numbers[state] = len(self.states)
-            self.states.append(state)
-        step = self.steps[number << 8 | byte] = (ended[1:agreed], self.numbers[state])
-        return step
+    def _step(self, state: int, byte: int) -> int:
+        """Build one transition."""
+        read = self.states[state] + bytes((byte,))
+        while read not in self.ranks and read not in self.beginnings:
+            read = read[1:]
+        if read not in self.numbers:
+            self.numbers[read] = len(self.states)
+            self.states.append(read)
+            self.ends.append(tuple((self.ranks[read[k:]], len(read) - k)
+                                   for k in range(len(read)) if read[k:] in self.ranks))
+        self.steps[state << 8 | byte] = self.numbers[read]
+        return self.numbers[read]
 
     def stream(self, data: Iterable[int]) -> Iterator[int]:
-        """Emit the tokens of a stream of bytes as early as they are certain."""
-        state = 0
+        """Emit the tokens of a stream of bytes once they are certain."""
+        steps, ends, fitting = self.steps, self.ends, self.fitting
+        # For each position held: the last token up to there, and its length.
+        last, sizes, at, state = [_START], [0], 0, 0
         for byte in data:
-            out, state = self.steps.get(state << 8 | byte) or self._step(state, byte)
-            yield from out
-        yield from self.states[state][-1][0][1:]
+            at += 1
+            if (after := steps.get(state << 8 | byte)) is None:
+                after = self._step(state, byte)
+            state = after
+            for token, size in ends[state]:
+                before = last[at - size]
+                if (fits := fitting.get((before, token))) is None:
+                    fits = self._fits(before, token)
+                if fits:
+                    break
+            last.append(token)
+            sizes.append(size)
+            if at > HELD_BYTES:
+                read = self.states[state]
+                agreed = {at} | {at - len(read) + k for k in range(len(read)) if read[k:] in self.beginnings}
+                while len(agreed) > 1:
+                    latest = max(agreed)
+                    agreed.remove(latest)
+                    agreed.add(latest - sizes[latest])
+                done = agreed.pop()
+                yield from self._path(last, sizes, done)
+                last, sizes, at = last[done:], sizes[done:], at - done
+                sizes[0] = 0
+        yield from self._path(last, sizes, at)
+
+    @staticmethod
+    def _path(last: list[int], sizes: list[int], end: int) -> list[int]:
+        """The tokens from the first position held to ``end``."""
+        out = []
+        while end:
+            out.append(last[end])
+            end -= sizes[end]
+        return out[::-1]
 
     def encode(self, data: bytes) -> list[int]:
         """The tokens of one piece; a piece that is itself a token stays whole."""
         if (whole := self.ranks.get(data)) is not None:
             return [whole]
-        if len(self.steps) > MAX_TRANSITIONS:
+        if len(self.steps) > MAX_KNOWN or len(self.fitting) > MAX_KNOWN:
             self._forget()
         return list(self.stream(data))
 

@@ -123,6 +123,25 @@ def test_transducer_equals_merging_and_the_public_library(spark, docs):
         assert found[doc] == (len(ids), digest(",".join(map(str, ids))), digest(text or "")), text
 
 
+def test_transducer_knows_most_steps_of_new_words_and_emits_early():
+    own = byte_bpe.Transducer(byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    rng = random.Random(5)
+    parts = ["th", "er", "on", "an", "re", "he", "in", "ed", "nd", "ha", "at", "en", "es", "of", "or", "nt"]
+    words = ["".join(rng.choices(parts, k=8)).encode() for _ in range(6000)]
+    for word in words[:3000]:
+        assert len(own.encode(word)) > 1
+    known = len(own.steps)
+    for word in words[3000:]:
+        own.encode(word)
+    assert len(own.steps) - known < 0.01 * sum(map(len, words[3000:]))
+
+    read = []
+    data = b"".join(words)[:20_000]
+    first = next(own.stream(read.append(x) or x for x in data))
+    assert len(read) < 1100 and first == own.encode(data)[0]
+    assert list(own.stream(data[:3000])) == own.merge(data[:3000])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = scratch_path(spark, "tokens")
