@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import batched
 
 import regex
 
@@ -22,6 +23,8 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A piece ends with a letter that neither a letter nor a combining mark follows.
 _PIECES = regex.compile(r"(?s).*?\p{L}(?![\p{L}\p{M}])|.+\Z")
 _MARKS = ".,;:!?"
+#: Words given to the tokenizer as one text, and the digit that parts them there.
+WORDS_JOINED, _BETWEEN = 1000, "7"
 
 
 def cut_before_spaces(text: str) -> list:
@@ -81,7 +84,7 @@ class ChunkEncoder:
         unknown = list(set().union(*new.values()).difference(self.pieces))
         self.pieces.update(zip(unknown, self.encode_pieces(unknown), strict=True))
         piece = self.pieces.__getitem__
-        self.chunks.update((x, b"".join(map(piece, y))) for x, y in new.items())
+        self.chunks.update((x, piece(y[0]) if len(y) == 1 else b"".join(map(piece, y))) for x, y in new.items())
         return [b"".join(map(self.chunks.__getitem__, x)) for x in cut]
 
 
@@ -99,9 +102,24 @@ def tokenizer_pieces(path: str) -> Callable[[list[str]], list[bytes]]:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    between = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # Split rules part letters from digits, so words joined by a digit keep their own ids.
+        words = [k for k, x in enumerate(pieces) if x[x[:1] == " ":].isalpha()] if len(between) == 1 else []
+        out = [b""] * len(pieces)
+        for some in batched(words, WORDS_JOINED):
+            joined = _BETWEEN.join([pieces[k] for k in some])
+            (found,) = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == between[0])
+            data, start = ids.tobytes(), 0
+            for k, end in zip(some, (4 * np.append(ends, len(ids))).tolist(), strict=True):
+                out[k] = data[start:end]
+                start = end + 4
+        others = sorted(set(range(len(pieces))).difference(words))
+        for k, x in zip(others, tokenizer.encode_batch_fast([pieces[k] for k in others], add_special_tokens=False)):
+            out[k] = np.array(x.ids, "<u4").tobytes()
+        return out
 
     return encode

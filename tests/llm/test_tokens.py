@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from ratingscope.llm import byte_bpe, packing, repair, token_files
-from ratingscope.llm.chunk_encoder import file_encoder
+from ratingscope.llm.chunk_encoder import (ChunkEncoder, cut_before_spaces, cut_out_blanks, file_encoder,
+                                           tokenizer_pieces)
 from ratingscope.llm.queries import tokenizer_file
 from ratingscope.session import scratch_path
 
@@ -34,6 +35,35 @@ def test_chunked_ids_equal_whole_text_ids(name, blanks):
         whole.encode(x, add_special_tokens=False).ids for x in TEXTS]
 
 
+@pytest.mark.parametrize("name, blanks", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_new_words_reach_the_tokenizer_in_few_texts(monkeypatch, name, blanks):
+    import tokenizers
+    given = []
+
+    class Counting:
+        def __init__(self, real):
+            self.real, self.encode = real, real.encode
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.real.encode_batch_fast(texts, **options)
+
+        @staticmethod
+        def from_file(path):
+            return Counting(real.from_file(path))
+
+    real = tokenizers.Tokenizer
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    encoder = ChunkEncoder(tokenizer_pieces(tokenizer_file(name)), cut_before_spaces if blanks else cut_out_blanks)
+    rng = random.Random(4)  # made-up words, some with digits or marks
+    word = lambda: "".join(rng.choice(["an", "Be", "é", "Σ", "ö", "st", "漢"]) for _ in range(rng.randint(3, 8)))
+    text = " ".join(word() + rng.choice(["", "", ".", ","]) for _ in range(4000)) + " a7b 7 77 'S x\u03017"
+    whole = real.from_file(tokenizer_file(name))
+    whole.encode_special_tokens = True
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(given) < 30
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(1)
     for ids in (np.tile([5, 6, 7, 5, 6], 400), np.full(999, 3), rng.integers(0, 10, 5000), np.array([], int)):
