@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -86,7 +87,11 @@ def map_rows(df: DataFrame, columns: list, step: Callable, schema: str,
                 [x if isinstance(x, pa.Array) else pa.array(x, type=f.type)
                  for x, f in ((out[f.name], f) for f in arrow)], schema=arrow)
             del out
-        pa.default_memory_pool().release_unused()  # the worker stays for other tasks
+        # The worker stays for other tasks, and others need the memory.
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc keeps freed pages
+        if trim:
+            trim(0)
 
     return df.select(*columns).mapInArrow(run, target)
 
